@@ -52,6 +52,26 @@ class PortCallModel:
         """Model over the feed rows that landing would keep."""
         return cls(landed_rows(feed, ports, rules), ports, rules)
 
+    @classmethod
+    def from_positions(
+        cls,
+        positions: DataFrame,
+        ports: DataFrame,
+        window: DataFrame | None = None,
+        rules: Rules = DEFAULT_RULES,
+    ) -> "PortCallModel":
+        """Model over already cleaned positions.
+
+        ``window`` overrides the data window (``data_start``, ``data_end``)
+        when the positions are a subset of the data, as in incremental
+        rebuilds of a few vessels.
+        """
+        model = cls(None, ports, rules)
+        model.__dict__["positions"] = positions
+        if window is not None:
+            model.__dict__["window"] = window
+        return model
+
     @cached_property
     def positions(self) -> DataFrame:
         return clean_positions(self.landed, self.rules)
