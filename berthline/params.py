@@ -45,6 +45,12 @@ class Rules:
     # Reported speed strictly above this is flagged as implausible.
     implausible_sog_knots: float = 50.0
 
+    # A port silent at least this long is in an outage when this many
+    # vessels reported there within the presence time before and after.
+    outage_min_hours: float = 2.0
+    outage_min_vessels: int = 2
+    outage_presence_minutes: float = 60.0
+
     # Physical-plan knobs. Per-vessel windows are computed inside time
     # buckets of this width so that one busy id never lands in one task.
     track_bucket_seconds: int = 3600

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthline.operators import overlaps, profiling, quality
+from berthline.operators import outages, overlaps, profiling, quality
 from berthline.operators.calls import CALL_COLUMNS, port_call_summary as summarize_calls
 from berthline.operators.spatial import match_ports, port_boxes as boxes_of
 from berthline.operators.tracks import vessel_day_jumps as day_jumps
@@ -230,6 +230,19 @@ def overlap_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlaps.overlap_trace(windows, m.tracks, m.port_positions)
 
 
+def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ports' silent spans that their usual traffic makes implausible."""
+    m = model(spark, data_dir)
+    return outages.feed_outages(match_ports(m.positions, m.ports), m.rules)
+
+
+def outage_aware_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Port calls rejoined across feed outages and incomplete next to one."""
+    m = model(spark, data_dir)
+    found = outages.feed_outages(match_ports(m.positions, m.ports), m.rules)
+    return outages.outage_aware_port_calls(m.visits, found, m.vessels, m.ports, m.rules)
+
+
 # Data tests.
 
 
