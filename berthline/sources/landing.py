@@ -78,10 +78,12 @@ def land_days(
     """
     if not days:
         return spark.createDataFrame([], "feed_date date, landed_rows bigint")
-    chosen = feed.where(F.col("feed_date").isin(days))
-    _write_days(landed_rows(chosen, ports, rules), root)
-    stored = read_raw(spark, root).where(F.col("feed_date").isin(days)).select("feed_date").distinct()
-    present = {r[0] for r in stored.collect()}
+    landed = landed_rows(feed.where(F.col("feed_date").isin(days)), ports, rules)
+    # Which days have rows decides which get an empty partition instead; a
+    # dynamic overwrite with no rows for a day would leave its old contents.
+    present = {r[0] for r in landed.select("feed_date").distinct().collect()}
+    if present:
+        _write_days(landed, root)
     for day in days:
         if day not in present:
             _write_empty_day(spark, root, day)
