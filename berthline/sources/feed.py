@@ -42,6 +42,15 @@ PORTS_SCHEMA = T.StructType(
 )
 
 
+def feed_paths(template: str, days) -> list[str]:
+    """Paths of daily feed files from a template with ``{year}`` and ``{date}``.
+
+    ``{date}`` becomes the ISO date (``2025-11-05``) and ``{year}`` its
+    year, so one template names every day's file on any file system.
+    """
+    return [template.format(year=d.year, date=d.isoformat()) for d in days]
+
+
 def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
     """Scan feed files (Parquet) with the declared feed schema."""
     return spark.read.schema(FEED_SCHEMA).parquet(*paths)
