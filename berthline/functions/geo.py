@@ -17,22 +17,36 @@ POINT_HEADER_LE = bytes.fromhex("0101000000")
 POINT_HEADER_BE = bytes.fromhex("0000000001")
 
 
-def _java_static(cls: str, method: str, arg: Column) -> Column:
-    """Call a static JVM method on one argument (result as text)."""
-    return F.reflect(F.lit(cls), F.lit(method), arg)
+def _bits_to_double(bits: Column) -> Column:
+    """The IEEE-754 double whose 64-bit pattern is ``bits``, exactly.
+
+    Sign, exponent and mantissa are taken apart with shifts and masks and
+    put together with exact double arithmetic (a mantissa below 2**52 and
+    scaling by a power of two lose nothing), so the expression stays in
+    generated code.
+    """
+    exponent = F.shiftright(bits, 52).bitwiseAND(F.lit(0x7FF))
+    mantissa = bits.bitwiseAND(F.lit((1 << 52) - 1))
+    sign = F.when(bits < 0, F.lit(-1.0)).otherwise(F.lit(1.0))
+    normal = (F.lit(1.0) + mantissa.cast("double") / F.lit(float(1 << 52))) * F.pow(F.lit(2.0), exponent - 1023)
+    subnormal = mantissa.cast("double") * F.pow(F.lit(2.0), F.lit(-1074))
+    special = F.when(mantissa == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan")))
+    return sign * F.when(exponent == 0x7FF, special).when(exponent == 0, subnormal).otherwise(normal)
 
 
 def _coordinate(geometry: Column, offset: int, little_endian: Column) -> Column:
     """The IEEE-754 double stored in the 8 bytes at 1-based ``offset``.
 
-    The bytes are read as a big-endian 64-bit pattern, byte-swapped for
-    little-endian points, and reinterpreted as a double. The value is exact.
-    Missing bytes read as zero; the caller's validity test discards them.
+    The bytes are read as hex, their order reversed for little-endian
+    points, parsed as a signed 64-bit pattern and reinterpreted as a
+    double. Missing bytes read as zero; the caller's validity test
+    discards them.
     """
-    raw = F.coalesce(F.conv(F.hex(F.substring(geometry, offset, 8)), 16, -10).cast("long"), F.lit(0).cast("long"))
-    swapped = _java_static("java.lang.Long", "reverseBytes", raw).cast("long")
-    bits = F.when(little_endian, swapped).otherwise(raw)
-    return _java_static("java.lang.Double", "longBitsToDouble", bits).cast("double")
+    raw = F.hex(F.substring(geometry, offset, 8))
+    swapped = F.concat(*[F.substring(raw, 15 - 2 * i, 2) for i in range(8)])
+    text = F.when(little_endian, swapped).otherwise(raw)
+    bits = F.coalesce(F.conv(text, 16, -10).cast("long"), F.lit(0).cast("long"))
+    return _bits_to_double(bits)
 
 
 def point_xy(geometry: Column) -> tuple[Column, Column]:

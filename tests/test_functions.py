@@ -68,3 +68,15 @@ def test_round_half_away_in_double_arithmetic(spark):
         return math.copysign(math.floor(abs(s) + 0.5), s) / 100.0
 
     assert got == [py(v) for v in values]
+
+
+def test_point_decoding_is_exact_for_random_doubles(spark):
+    import random
+
+    rnd = random.Random(5)
+    values = [rnd.uniform(-180, 180) for _ in range(300)] + [0.0, -0.0, 1e-310, -2.5e-320, 1e300, 5e-324]
+    rows = [(wkb_point(v, -v, little=(i % 2 == 0)),) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g binary")
+    x, y = point_xy(F.col("g"))
+    got = [(r[0], r[1]) for r in df.select(x, y).collect()]
+    assert got == [(v, -v) for v in values]
