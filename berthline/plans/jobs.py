@@ -37,8 +37,12 @@ def ports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model(spark: SparkSession, data_dir: str) -> PortCallModel:
-    """The lazy derived-table model over the feed rows landing would keep."""
-    return PortCallModel.from_feed(feed(spark, data_dir), ports(spark, data_dir))
+    """The derived-table model over the feed rows landing would keep.
+
+    Positions, vessels and tracks are checkpointed as soon as a later
+    table needs them, so each is computed once per query.
+    """
+    return PortCallModel.from_feed(feed(spark, data_dir), ports(spark, data_dir), materialize=True)
 
 
 # Feed and landing.

@@ -27,6 +27,7 @@ from berthline.operators.tracks import (
 )
 from berthline.operators.visits import data_window, port_visits, visit_sessions
 from berthline.params import DEFAULT_RULES, Rules
+from berthline.session import shared_dir
 from berthline.sources.feed import FEED_COLUMNS, decode_points
 
 # Names under which the seven derived tables are saved.
@@ -42,15 +43,32 @@ def landed_rows(feed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES)
 class PortCallModel:
     """Derived tables over one set of landed rows and ports."""
 
-    def __init__(self, landed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES):
+    def __init__(
+        self, landed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES, materialize: bool = False
+    ):
         self.landed = landed
         self.ports = ports
         self.rules = rules
+        self.materialize = materialize
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        """``df`` as input to later tables: checkpointed once when materialising.
+
+        Positions, vessels and tracks feed several later tables; written
+        once to the shared checkpoint folder, a query over many tables
+        scans and shuffles the feed once instead of once per use.
+        """
+        if not self.materialize:
+            return df
+        shared_dir(df.sparkSession)
+        return df.checkpoint()
 
     @classmethod
-    def from_feed(cls, feed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> "PortCallModel":
+    def from_feed(
+        cls, feed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES, materialize: bool = False
+    ) -> "PortCallModel":
         """Model over the feed rows that landing would keep."""
-        return cls(landed_rows(feed, ports, rules), ports, rules)
+        return cls(landed_rows(feed, ports, rules), ports, rules, materialize)
 
     @classmethod
     def from_positions(
@@ -76,25 +94,37 @@ class PortCallModel:
     def positions(self) -> DataFrame:
         return clean_positions(self.landed, self.rules)
 
+    @cached_property
+    def _positions_in(self) -> DataFrame:
+        return self._shared(self.positions)
+
+    @cached_property
+    def _vessels_in(self) -> DataFrame:
+        return self._shared(self.vessels)
+
+    @cached_property
+    def _tracks_in(self) -> DataFrame:
+        return self._shared(self.tracks)
+
     @cached_property
     def vessels(self) -> DataFrame:
-        return vessel_profiles(self.positions)
+        return vessel_profiles(self._positions_in)
 
     @cached_property
     def tracks(self) -> DataFrame:
-        return position_tracks(self.positions, self.vessels, self.rules)
+        return position_tracks(self._positions_in, self._vessels_in, self.rules)
 
     @cached_property
     def conflicts(self) -> DataFrame:
-        return identity_conflicts(self.tracks, self.rules)
+        return identity_conflicts(self._tracks_in, self.rules)
 
     @cached_property
     def port_positions(self) -> DataFrame:
-        return match_ports(trusted_pings(self.tracks, self.vessels), self.ports, self.rules)
+        return match_ports(trusted_pings(self._tracks_in, self._vessels_in), self.ports, self.rules)
 
     @cached_property
     def window(self) -> DataFrame:
-        return data_window(self.positions)
+        return data_window(self._positions_in)
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -106,7 +136,7 @@ class PortCallModel:
 
     @cached_property
     def calls(self) -> DataFrame:
-        return build_port_calls(self.visits, self.vessels, self.ports, self.rules)
+        return build_port_calls(self.visits, self._vessels_in, self.ports, self.rules)
 
     def table(self, name: str) -> DataFrame:
         """One of the seven derived tables by its saved name."""
