@@ -30,3 +30,12 @@ def epoch_bucket(ts: Column, width_seconds: int) -> Column:
 def add_seconds(ts: Column, seconds: float) -> Column:
     """``ts`` shifted by a constant number of seconds."""
     return ts + F.make_dt_interval(secs=F.lit(float(seconds)))
+
+
+def hour_start(ts: Column) -> Column:
+    """A wall-clock timestamp truncated to its hour, as ``timestamp_ntz``.
+
+    Built from the value's own fields, so the session time zone plays no
+    part (``date_trunc`` would go through it and return a zoned type).
+    """
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))

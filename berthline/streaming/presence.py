@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from berthline.functions.numeric import seconds_between
+from berthline.functions.numeric import hour_start, seconds_between
 from berthline.operators.cleaning import valid_coordinates
 from berthline.operators.spatial import match_ports
 from berthline.operators.windows import sessionize
@@ -139,7 +139,7 @@ class PresenceStore:
             .partitionBy("key_day", "batch")
             .parquet(self.path("keys"))
         )
-        hourly = keys.groupBy("port_code", F.date_trunc("hour", "base_date_time").alias("window_start")).agg(
+        hourly = keys.groupBy("port_code", hour_start(F.col("base_date_time")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("pings")
         )
         _write_batch(hourly, self.path("hourly"), batch_id)

@@ -80,3 +80,19 @@ def test_point_decoding_is_exact_for_random_doubles(spark):
     x, y = point_xy(F.col("g"))
     got = [(r[0], r[1]) for r in df.select(x, y).collect()]
     assert got == [(v, -v) for v in values]
+
+
+def test_hour_start_ignores_the_session_time_zone(spark):
+    import datetime as dt
+
+    from berthline.functions.numeric import hour_start
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        df = spark.createDataFrame([(dt.datetime(2025, 11, 5, 10, 47, 13),)], "t timestamp_ntz")
+        out = df.select(hour_start(F.col("t")).alias("h"))
+        assert out.schema["h"].dataType.simpleString() == "timestamp_ntz"
+        assert out.first().h == dt.datetime(2025, 11, 5, 10, 0, 0)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
