@@ -33,6 +33,7 @@ from berthline.operators.cleaning import valid_coordinates
 from berthline.operators.spatial import match_ports
 from berthline.operators.windows import sessionize
 from berthline.params import DEFAULT_RULES, Rules
+from berthline.session import shared_dir
 from berthline.sources.feed import decode_points
 from berthline.streaming.source import drain, feed_stream
 from berthline.streaming.tables import _read, _write_batch
@@ -95,6 +96,7 @@ class PresenceStore:
     """The state folder of the hourly-pings and port-sessions stream."""
 
     def __init__(self, spark: SparkSession, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES):
+        shared_dir(spark)
         self.spark = spark
         self.root = root
         self.ports = ports

@@ -35,6 +35,8 @@ from berthline.operators.calls import CALL_COLUMNS
 from berthline.operators.cleaning import POSITION_COLUMNS, clean_positions, dedup_pings
 from berthline.params import DEFAULT_RULES, Rules
 from berthline.plans.model import PortCallModel, landed_rows
+from berthline.session import shared_dir
+from berthline.sources.feed import FEED_SCHEMA
 from berthline.streaming.source import drain, feed_stream
 
 CONFLICT_COLUMNS = ["mmsi", "conflict_date", "impossible_jumps"]
@@ -78,6 +80,7 @@ class StreamedTables:
     """The state folder of a positions/conflicts/calls stream."""
 
     def __init__(self, spark: SparkSession, root: str, ports: DataFrame, rules: Rules = DEFAULT_RULES):
+        shared_dir(spark)
         self.spark = spark
         self.root = root
         self.ports = ports
@@ -165,12 +168,12 @@ class StreamedTables:
 
 
 def clean_positions_schema(spark: SparkSession):
-    from berthline.sources.feed import FEED_SCHEMA
-
+    """Schema of the cleaned positions, for an empty table."""
     return clean_positions(spark.createDataFrame([], FEED_SCHEMA)).schema
 
 
 def calls_schema() -> str:
+    """Schema of the port calls, for an empty table."""
     return (
         "port_call_id string, mmsi bigint, imo string, vessel_name string, vessel_group string, "
         "length_m double, port_code string, port_name string, entered_at timestamp_ntz, "
