@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berthline.llm.near_duplicates import near_duplicates
 from berthline.llm.passages import drop_repeated_passages
 
 
@@ -22,3 +23,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("passage_removed").alias("n_removed"),
         words_digest("text").alias("kept_sha256"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 percent of their three-word shingles, and the one of each that stays."""
+    return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle=3, similarity=85)
