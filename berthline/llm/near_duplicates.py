@@ -127,7 +127,7 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, similarity: int = S
     hubs = buckets.join(met, "id").groupBy("band").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("hub"))
     groups = saved(buckets.join(hubs, "band").select("hub", "id", "shingles").distinct(), "groups")
 
-    sets = saved(source.join(groups.select("id").distinct(), "id").distinct().mapInArrow(_sets(shingle), "id long, hashes binary"), "sets")
+    sets = saved(source.join(groups.select("id").distinct().hint("merge"), "id").distinct().mapInArrow(_sets(shingle), "id long, hashes binary"), "sets")
     blocks = groups.groupBy("hub").agg(F.ceil(F.sum("shingles") / BLOCK).alias("blocks"))
     placed = groups.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
