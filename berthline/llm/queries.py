@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from berthline.llm.near_duplicates import near_duplicates
 from berthline.llm.passages import drop_repeated_passages
+from berthline.llm.quality_model import fit_quality, score_quality
 
 
 def words_digest(text: str) -> Column:
@@ -28,3 +29,14 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85 percent of their three-word shingles, and the one of each that stays."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), shingle=3, similarity=85)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probability of good quality; a fifth of the ids stays out of the labels learned from."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out)
+    score = F.col("quality_score")
+    return score_quality(docs, fit_quality(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
+    )
