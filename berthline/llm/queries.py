@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berthline.llm.benchmark_leaks import benchmark_leaks
 from berthline.llm.near_duplicates import near_duplicates
+from berthline.llm.packing import pack_documents
 from berthline.llm.passages import drop_repeated_passages
 from berthline.llm.quality_model import fit_quality, score_quality
 
@@ -40,3 +45,19 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_quality(docs, fit_quality(docs, labels)).select(
         "doc_id", held_out.alias("held_out"), score.alias("score"), (score >= 0.3).cast("int").alias("predicted")
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the score of its alignment."""
+    return benchmark_leaks(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")))
+
+
+def tokenizer_file(name: str) -> str:
+    """The content of a tokenizer file in the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces, their checksums and their places in sequences of 4,096 tokens."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)

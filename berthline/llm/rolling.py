@@ -109,9 +109,9 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
-def words(texts: Texts) -> Words:
-    """The word spans of a chunk of texts; no word crosses a document's end."""
-    gap = SPACE[texts.data]
+def words(texts: Texts, breaks: np.ndarray = SPACE) -> Words:
+    """The word spans of a chunk of texts, split at the bytes marked in ``breaks``; no word crosses a document's end."""
+    gap = breaks[texts.data]
     filled = texts.offsets[:-1] < texts.offsets[1:]
     begins, stops = ~gap, ~gap
     begins[1:] &= gap[:-1]
