@@ -28,7 +28,7 @@ END = 1
 #: Pieces of one length that are ranked together.
 RANKED = 100_000
 #: Distinct words whose ids a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 200_000
 
 LETTER = np.zeros(256, dtype=bool)
 LETTER[48:58] = LETTER[65:91] = LETTER[97:123] = True

@@ -66,7 +66,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     places, signs = _index_vectors()
     sums = np.zeros((SLOTS, WIDTH + 1))
     for batch in batches:
-        for texts in chunks(batch.column(0), 8_000_000):
+        for texts in chunks(batch.column(0), 2_000_000):
             slots, bounds = token_slots(texts)
             document = np.repeat(np.arange(len(texts)), np.diff(bounds))
             sums[:, WIDTH] += np.bincount(slots, minlength=SLOTS)
