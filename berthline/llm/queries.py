@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthline.llm.benchmark_leaks import benchmark_leaks
+from berthline.llm.licenses import find_licenses
 from berthline.llm.near_duplicates import near_duplicates
 from berthline.llm.packing import pack_documents
 from berthline.llm.passages import drop_repeated_passages
 from berthline.llm.quality_model import fit_quality, score_quality
+from berthline.llm.quality_rules import rate_quality
+from berthline.llm.url_filter import judge_urls
 
 
 def words_digest(text: str) -> Column:
@@ -61,3 +64,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, their checksums and their places in sequences of 4,096 tokens."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_ids=False)
+
+
+def quality_votes(spark: SparkSession, folder: str) -> DataFrame:
+    """Length, symbol and repetition counts of every document, and whether the rules' weighed votes keep it."""
+    rated = rate_quality(spark.read.parquet(f"{folder}/documents.parquet"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return rated.select("doc_id", *counts, failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality")
+
+
+#: Verdicts on hosts with their subdomains, and on the paths below them.
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, and by which rule."""
+    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Every paragraph that mentions a licence, with its family and whether a template confirms it."""
+    return find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
