@@ -18,12 +18,17 @@ from berthline.llm.rolling import Rolling
 
 @dataclass
 class Segments:
-    """Runs of window starts ``starts[i]`` to ``lasts[i]`` that share an anchor; ``contexts`` hash all tokens they cover."""
+    """Runs of window starts ``starts[i]`` to ``lasts[i]`` that share an anchor.
+
+    ``contexts`` hash all tokens of a run. ``doubled`` marks runs that hold
+    their anchor more than once; only those can have equal windows inside.
+    """
 
     starts: np.ndarray
     lasts: np.ndarray
     anchors: np.ndarray
     contexts: np.ndarray
+    doubled: np.ndarray
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -49,13 +54,21 @@ def segments(codes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> S
     """The segments of documents ``codes[bounds[i]:bounds[i + 1]]``; shorter documents than a window have none."""
     if len(codes) < window:
         none = np.zeros(0, dtype=np.int64)
-        return Segments(none, none, none.astype(np.uint64), none.astype(np.uint64))
+        return Segments(none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(bool))
     rolling = Rolling(codes)
     inside = window_starts(bounds, window, len(codes))[: len(codes) - window + 1]
-    low = sliding_min(rolling.windows(gram), window - gram + 1)
+    width = window - gram + 1
+    grams = rolling.windows(gram)
+    low = sliding_min(grams, width)
     change = low[1:] != low[:-1]
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= change | ~inside[:-1]
     ends[:-1] &= change | ~inside[1:]
     starts, lasts = np.flatnonzero(begins), np.flatnonzero(ends)
-    return Segments(starts, lasts, low[starts], rolling.spans(starts, lasts + window))
+
+    edge = np.full(width - 1, np.iinfo(np.uint64).max, dtype=np.uint64)
+    chosen = np.flatnonzero(grams == ~sliding_min(np.concatenate([edge, ~low, edge]), width))
+    twice = np.flatnonzero(grams[chosen[1:]] == grams[chosen[:-1]])
+    next_pair = np.searchsorted(chosen[twice], starts)
+    ends = np.append(chosen[twice + 1], len(codes) + window)[next_pair]
+    return Segments(starts, lasts, low[starts], rolling.spans(starts, lasts + window), ends < lasts + width)

@@ -59,7 +59,7 @@ def _spread(firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.repeat(firsts - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
 
-def _spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def list_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, starts and counts of a column of lists of (start, windows) structs."""
     rows = pc.list_parent_indices(column).to_numpy()
     flat = column.flatten()
@@ -70,7 +70,7 @@ def _windows(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").to_numpy()
-            rows, starts, counts = _spans(batch.column("spans"))
+            rows, starts, counts = list_spans(batch.column("spans"))
             for texts in chunks(batch.column("text")):
                 found = words(texts)
                 hashes = Rolling(word_hashes(texts, found)).windows(window)
@@ -94,7 +94,7 @@ def _removed(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, starts, counts = _spans(batch.column("spans"))
+            rows, starts, counts = list_spans(batch.column("spans"))
             kept, totals, removals = [pa.array([], pa.string())], [], []
             for texts in chunks(batch.column("text")):
                 found = words(texts)

@@ -15,6 +15,7 @@ from berthline.llm.packing import pack_documents
 from berthline.llm.passages import drop_repeated_passages
 from berthline.llm.quality_model import fit_quality, score_quality
 from berthline.llm.quality_rules import rate_quality
+from berthline.llm.suffixes import drop_repeated_strings
 from berthline.llm.url_filter import judge_urls
 
 
@@ -86,3 +87,10 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Every paragraph that mentions a licence, with its family and whether a template confirms it."""
     return find_licenses(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document in 200-byte strings that start anywhere else, with a digest of the rest."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    found = drop_repeated_strings(docs)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
