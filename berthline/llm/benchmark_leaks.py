@@ -97,7 +97,9 @@ def _word_shares(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
 def rare_seeds(items: Items, docs: DataFrame) -> Seeds:
     """The rare grams of every item, and in any case the rarest third of its grams."""
     vocabulary, words_of = np.unique(items.codes, return_inverse=True)
-    chance = np.log(_word_shares(docs, vocabulary))[words_of]
+    shares = np.log(_word_shares(docs, vocabulary))
+    rare = max(-np.log(RARE), shares.min())  # in a small corpus, no likelier than its rarest word
+    chance = shares[words_of]
     last = len(items.codes) - SEED + 1
     chance = sum(chance[i : i + last] for i in range(SEED))
     item = np.repeat(np.arange(len(items.ids)), np.diff(items.bounds))
@@ -105,7 +107,7 @@ def rare_seeds(items: Items, docs: DataFrame) -> Seeds:
     order = inside[np.lexsort((chance[inside], item[inside]))]
     grams = np.diff(items.bounds) - SEED + 1
     rank = np.arange(len(order)) - np.repeat(np.cumsum(grams) - grams, grams)
-    chosen = order[(chance[order] <= -np.log(RARE)) | (3 * rank < grams[item[order]])]
+    chosen = order[(chance[order] <= rare) | (3 * rank < grams[item[order]])]
     hashes = Rolling(items.codes).windows(SEED)[chosen]
     sort = np.argsort(hashes, kind="stable")
     chosen = chosen[sort]

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthline.llm.benchmark_leaks import benchmark_leaks
+from berthline.llm.language_model import score_documents
 from berthline.llm.licenses import find_licenses
 from berthline.llm.near_duplicates import near_duplicates
 from berthline.llm.packing import pack_documents
@@ -94,3 +95,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = drop_repeated_strings(docs)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document's word pairs."""
+    return score_documents(spark.read.parquet(f"{folder}/documents.parquet"))
