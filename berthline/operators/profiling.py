@@ -292,19 +292,14 @@ def hourly_port_pings(port_positions: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("pings"))
 
 
-def hourly_port_counts(port_positions: DataFrame, day=None) -> DataFrame:
-    """Pings per UTC hour with one column per port, to spot feed outages.
+def hourly_port_counts(port_positions: DataFrame, day, port_codes: list[str]) -> DataFrame:
+    """Pings per UTC hour of ``day`` with one column per port, to spot feed outages.
 
-    With ``day`` given, only that day; otherwise every day, keyed by
-    ``day``. Empty cells are 0; hours with no pings anywhere are absent.
+    Empty cells are 0; hours with no pings anywhere are absent.
     """
-    rows = port_positions.withColumns(
-        {"day": F.to_date("observed_at"), "hour_utc": F.hour("observed_at").cast("int")}
-    )
-    if day is not None:
-        rows = rows.where(F.col("day") == F.lit(day).cast("date"))
-    table = rows.groupBy("day", "hour_utc").pivot("port_code").count()
-    return table.fillna(0).orderBy("day", "hour_utc")
+    rows = port_positions.where(F.to_date("observed_at") == F.lit(day).cast("date"))
+    table = rows.groupBy(F.hour("observed_at").cast("int").alias("hour_utc")).pivot("port_code", port_codes).count()
+    return table.fillna(0).orderBy("hour_utc")
 
 
 def approx_daily_port_vessels(port_positions: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -198,9 +198,11 @@ def hourly_port_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.hourly_port_pings(model(spark, data_dir).port_positions)
 
 
-def hourly_port_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Port positions per day and UTC hour, one column per port."""
-    return profiling.hourly_port_counts(model(spark, data_dir).port_positions)
+def hourly_port_counts(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Port positions per UTC hour of one day (the feed's first unless given), one column per port."""
+    day = day or feed(spark, data_dir).agg({"feed_date": "min"}).first()[0]
+    codes = sorted(r.port_code for r in ports(spark, data_dir).select("port_code").collect())
+    return profiling.hourly_port_counts(model(spark, data_dir).port_positions, day, codes)
 
 
 def approx_daily_port_vessels(spark: SparkSession, data_dir: str) -> DataFrame:

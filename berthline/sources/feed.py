@@ -56,13 +56,21 @@ def read_feed(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(*paths)
 
 
+def read_daily_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """Scan daily files that carry no day column; ``feed_date`` is the ISO date in each file's name, NULL without one."""
+    files = spark.read.schema(T.StructType(FEED_SCHEMA.fields[:-1])).parquet(*paths)
+    day = F.regexp_extract("_metadata.file_name", r"(\d{4}-\d{2}-\d{2})", 1)
+    return files.withColumn("feed_date", F.try_to_date(day))
+
+
 def read_raw(spark: SparkSession, root: str) -> DataFrame:
     """Scan every landed day of the raw layer as one table.
 
     The layer is partitioned by ``feed_date``; partition discovery supplies
-    that column, and hidden staging folders are ignored.
+    that column, and hidden staging folders are ignored. The blank row that
+    every landed day holds is left out.
     """
-    return spark.read.schema(FEED_SCHEMA).option("basePath", root).parquet(root).select(*FEED_COLUMNS)
+    return spark.read.schema(FEED_SCHEMA).option("basePath", root).parquet(root).where("geometry IS NOT NULL").select(*FEED_COLUMNS)
 
 
 def read_ports(spark: SparkSession, path: str) -> DataFrame:

@@ -44,12 +44,13 @@ def _write_days(rows: DataFrame, root: str) -> None:
     )
 
 
-def _write_empty_day(spark: SparkSession, root: str, day: dt.date) -> None:
-    """Replace one day's partition with an empty file of the feed schema."""
-    empty = spark.createDataFrame([], FEED_SCHEMA).drop("feed_date")
-    empty.coalesce(1).write.mode("overwrite").option("compression", "zstd").parquet(
-        f"{root}/feed_date={day.isoformat()}"
-    )
+def _blank_rows(spark: SparkSession, days: list[dt.date]) -> DataFrame:
+    """One row per day with nothing but the day, so that a day without reports is written too.
+
+    ``read_raw`` leaves these rows out: every landed report has a position.
+    """
+    blanks = spark.createDataFrame([(d,) for d in days], "feed_date date")
+    return blanks.select(*(F.col(f.name) if f.name == "feed_date" else F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA))
 
 
 def landed_counts(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
@@ -73,20 +74,13 @@ def land_days(
 ) -> DataFrame:
     """Land the given feed days in one job and report the rows stored per day.
 
-    A day of ``days`` without near-port rows is replaced by an empty
-    partition; days outside ``days`` are not touched.
+    All days are swapped in by one commit, those without near-port rows too;
+    days outside ``days`` are not touched.
     """
     if not days:
         return spark.createDataFrame([], "feed_date date, landed_rows bigint")
     landed = landed_rows(feed.where(F.col("feed_date").isin(days)), ports, rules)
-    # Which days have rows decides which get an empty partition instead; a
-    # dynamic overwrite with no rows for a day would leave its old contents.
-    present = {r[0] for r in landed.select("feed_date").distinct().collect()}
-    if present:
-        _write_days(landed, root)
-    for day in days:
-        if day not in present:
-            _write_empty_day(spark, root, day)
+    _write_days(landed.select(*FEED_COLUMNS).unionByName(_blank_rows(spark, days)), root)
     return landed_counts(spark, root, days)
 
 
@@ -110,7 +104,7 @@ def land_range(
     step = days_per_job or max(len(days), 1)
     for i in range(0, len(days), step):
         land_days(spark, feed, ports, root, days[i : i + step], rules)
-    return landed_counts(spark, root, days)
+    return landed_counts(spark, root, days) if days else land_days(spark, feed, ports, root, [], rules)
 
 
 def land_feed(spark: SparkSession, feed: DataFrame, ports: DataFrame, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

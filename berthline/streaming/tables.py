@@ -2,11 +2,14 @@
 
 Layout under one state folder:
 
-``positions/observed_day=D``
+``positions/batch=N/observed_day=D``
     The cleaned positions, one row per (mmsi, observed_at). A micro-batch
-    rewrites only the report days it touches, each with the best row of
-    every key among the stored and the new copies. Choosing the best copy
-    is a minimum over a total order, so a replayed batch changes nothing.
+    writes a new version of only the report days it touches, each with the
+    best row of every key among the stored and the new copies.
+``versions/batch=N``
+    The days that batch N has written completely. Readers take each day from
+    the last batch listed here, so a batch that stops part-way loses nothing
+    and its replay starts from the same rows.
 ``window/batch=N``
     The first and last report time of batch N; the data window is their
     minimum and maximum.
@@ -47,18 +50,20 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Replace partition ``batch=batch_id`` of the log at ``path``."""
     (
         df.withColumn("batch", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
-        .partitionBy("batch")
+        .partitionBy("batch", *partitions)
         .parquet(path)
     )
 
@@ -92,11 +97,21 @@ class StreamedTables:
     # Reading the current state.
 
     def positions(self) -> DataFrame:
-        stored = _read(self.spark, self.path("positions"))
+        stored = self._stored_positions()
         if stored is None:
             return self.spark.createDataFrame([], clean_positions_schema(self.spark))
         return stored.select(*POSITION_COLUMNS)
 
+    def _stored_positions(self, before: int | None = None) -> DataFrame | None:
+        """The last complete version of every day, of batches earlier than ``before`` if given."""
+        versions = _read(self.spark, self.path("versions"))
+        if versions is None:
+            return None
+        if before is not None:
+            versions = _before(versions, before)
+        last = versions.groupBy("observed_day").agg(F.max("batch").alias("batch"))
+        return _read(self.spark, self.path("positions")).join(F.broadcast(last), ["batch", "observed_day"])
+
     def window(self, upto: int | None = None) -> DataFrame:
         log = _read(self.spark, self.path("window"))
         if upto is not None:
@@ -134,7 +149,7 @@ class StreamedTables:
         days = [r[0] for r in new.select("observed_day").distinct().collect()]
         if not days:
             return
-        self._upsert_positions(new, days)
+        self._upsert_positions(new, days, batch_id)
         window = new.agg(F.min("observed_at").alias("data_start"), F.max("observed_at").alias("data_end"))
         _write_batch(window, self.path("window"), batch_id)
         if not {"conflicts", "calls"} & set(tables):
@@ -149,22 +164,16 @@ class StreamedTables:
         if "calls" in tables:
             _write_batch(model.calls.select(*CALL_COLUMNS), self.path("calls"), batch_id)
 
-    def _upsert_positions(self, new: DataFrame, days: list) -> None:
-        """Rewrite the touched report days with the best copy of every key."""
-        stored = _read(self.spark, self.path("positions"))
+    def _upsert_positions(self, new: DataFrame, days: list, batch_id: int) -> None:
+        """Write the touched report days anew with the best copy of every key, then list them as complete."""
+        stored = self._stored_positions(before=batch_id)
         rows = new.select(*POSITION_COLUMNS)
         if stored is not None:
             rows = stored.where(F.col("observed_day").isin(days)).select(*POSITION_COLUMNS).unionByName(rows)
         merged = dedup_pings(rows).withColumn("observed_day", F.to_date("observed_at"))
-        # Materialise before overwriting the days this plan reads from.
-        merged = merged.checkpoint()
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .option("compression", "zstd")
-            .partitionBy("observed_day")
-            .parquet(self.path("positions"))
-        )
+        _write_batch(merged, self.path("positions"), batch_id, "observed_day")
+        written = self.spark.createDataFrame([(d,) for d in days], "observed_day date")
+        _write_batch(written, self.path("versions"), batch_id)
 
 
 def clean_positions_schema(spark: SparkSession):

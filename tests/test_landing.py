@@ -1,13 +1,14 @@
 """Landing: one partition per day, reruns replace one day, empty days stay empty."""
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
 from berthline.plans import jobs
 from berthline.session import fresh_dir
-from berthline.sources.feed import read_raw
-from berthline.sources.landing import feed_day_span, land_days, landed_counts
+from berthline.sources.feed import read_daily_files, read_raw
+from berthline.sources.landing import feed_day_span, land_days, land_range, landed_counts
 
 
 def test_land_rerun_and_empty_day(spark, small_dir):
@@ -38,3 +39,18 @@ def test_days_outside_the_feed_land_empty(spark, small_dir):
     far = dt.date(2030, 1, 1)
     out = land_days(spark, feed, ports, root, [far]).collect()
     assert [(r.feed_date, r.landed_rows) for r in out] == [(far, 0)]
+
+
+def test_reversed_range_lands_nothing(spark, small_dir):
+    feed, ports = jobs.feed(spark, small_dir), jobs.ports(spark, small_dir)
+    assert land_range(spark, feed, ports, fresh_dir(spark, "raw-test"), dt.date(2025, 1, 2), dt.date(2025, 1, 1)).count() == 0
+
+
+def test_day_comes_from_the_file_name(spark, small_dir):
+    root = fresh_dir(spark, "daily-test")
+    one = jobs.feed(spark, small_dir).limit(5).drop("feed_date").coalesce(1)
+    one.write.parquet(f"{root}/part")
+    source = spark.read.parquet(f"{root}/part").inputFiles()[0].removeprefix("file:").removeprefix("//")
+    shutil.copy(source, f"{root.removeprefix('file:')}/ais-2025-11-05.parquet")
+    days = read_daily_files(spark, f"{root}/ais-2025-11-05.parquet").select("feed_date").distinct().collect()
+    assert [r.feed_date for r in days] == [dt.date(2025, 11, 5)]

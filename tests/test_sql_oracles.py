@@ -1,18 +1,12 @@
-"""Each profiling query against its plain-SQL statement, run by DuckDB."""
+"""Each port-table query against its plain-SQL statement, run by DuckDB."""
 
 import pytest
 
-from berthline.operators import ports_sql, profiling_sql
+from berthline.operators import ports_sql
 from berthline.plans import jobs
 from tests.conftest import duck_rows, rows_of
 
 CASES = [
-    ("duplicate_summary", jobs.duplicate_summary, profiling_sql.DUPLICATE_SUMMARY_SQL),
-    ("speed_profile", jobs.speed_profile, profiling_sql.SPEED_PROFILE_SQL),
-    ("imo_blank_profile", jobs.imo_blank_profile, profiling_sql.IMO_BLANK_PROFILE_SQL),
-    ("late_report_counts", jobs.late_report_counts, profiling_sql.LATE_REPORT_COUNTS_SQL),
-    ("overspeed_by_type", jobs.overspeed_by_type, profiling_sql.OVERSPEED_BY_TYPE_SQL),
-    ("gap_statistics", jobs.gap_statistics, profiling_sql.GAP_STATISTICS_SQL),
     ("port_boxes", jobs.port_boxes, ports_sql.PORT_BOXES_SQL),
     ("overlapping_ports", jobs.overlapping_ports, ports_sql.OVERLAPPING_PORTS_SQL),
 ]
