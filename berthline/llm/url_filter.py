@@ -8,7 +8,11 @@ addresses like those with blocked words from all others.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,6 +23,8 @@ BLOCKED = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
 #: The most frequent words that names are split into.
 VOCABULARY = 50_000
 LONGEST = 24
+#: The model's table of words, shared by hash, so that its size doesn't grow with the addresses.
+SLOTS = 1 << 16
 
 
 def host_and_path(url: str) -> tuple[Column, Column]:
@@ -54,13 +60,49 @@ def split_name(name: str, costs: dict[str, float], total: float) -> list[str]:
     return words[::-1]
 
 
-def _split(costs: dict[str, float], total: float):
+def _word_finder(costs: dict[str, float], total: float) -> Callable[[str, str], list[str]]:
+    """A function that lists the words of a host and, each after a slash, those of a path."""
+    split = lru_cache(100_000)(lambda name: split_name(name, costs, total))
+
+    def find(host: str, path: str) -> list[str]:
+        of_host = [word for name in re.findall("[a-z]+", host) for word in split(name)]
+        return of_host + [f"/{word}" for word in re.findall("[a-z]+", path.lower())]
+
+    return find
+
+
+def _addresses(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
+    return zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
+
+
+def _slot(word: str) -> int:
+    return crc32(word.encode()) % SLOTS
+
+
+def word_odds(addresses: DataFrame, costs: dict[str, float], total: float, blocked: tuple[str, ...]) -> tuple[dict[int, float], float]:
+    """For each slot how much its words speak for blocking, in log odds, and the odds without any word.
+
+    Each task sends at most two counts a slot, so frequent words meet no single task.
+    """
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find, counts = _word_finder(costs, total), Counter()
         for batch in batches:
-            names = batch.column(0).to_pylist()
-            yield pa.RecordBatch.from_pydict({"name": names, "words": pa.array([split_name(n, costs, total) for n in names], pa.list_(pa.string()))})
-
-    return run
+            for host, path in _addresses(batch):
+                words = find(host, path)
+                bad = not set(words).isdisjoint(blocked)
+                counts.update((_slot(word), bad) for word in words)
+                counts[-1, bad] += bool(words)
+        slots, bad = zip(*counts) if counts else ([], [])
+        columns = [pa.array(slots, pa.int32()), pa.array(bad, pa.bool_()), pa.array(list(counts.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["slot", "bad", "n"])
+
+    totals = addresses.mapInArrow(run, "slot int, bad boolean, n long").groupBy("slot", "bad").agg(F.sum("n").alias("n"))
+    counts = Counter({(r.slot, r.bad): r.n for r in totals.collect()})
+    slots = {slot for slot, _ in counts} - {-1}
+    sums = {bad: sum(counts[slot, bad] for slot in slots) + len(slots) for bad in (True, False)}
+    odds = {s: math.log((counts[s, True] + 1) / sums[True] * sums[False] / (counts[s, False] + 1)) for s in slots}
+    return odds, math.log((counts[-1, True] + 1) / (counts[-1, False] + 1))
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked: tuple[str, ...] = BLOCKED) -> DataFrame:
@@ -79,23 +121,16 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked: tuple[st
 
     host, path = host_and_path("url")
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    addresses = parts.select("host", "path").distinct()
-    names = addresses.select("host", "path", F.explode(F.split("host", "[^a-z]+")).alias("name")).where("name != ''")
-    split = names.select("name").distinct().mapInArrow(_split(costs, total), "name string, words array<string>")
-    of_host = names.join(split, "name").select("host", "path", F.explode("words").alias("word"))
-    of_path = addresses.select("host", "path", F.explode(F.split(F.lower("path"), "[^a-z]+")).alias("word")).where("word != ''")
-    words = of_host.unionByName(of_path.withColumn("word", F.concat(F.lit("/"), "word")))
-
-    bad = words.groupBy("host", "path").agg(F.max(F.col("word").isin(*blocked).cast("int")).alias("bad"))
-    classes = {r.bad: r.n for r in bad.groupBy("bad").agg(F.count("*").alias("n")).collect()}
-    counts = words.join(bad, ["host", "path"]).groupBy("word").agg(F.sum("bad").alias("bad"), F.sum(1 - F.col("bad")).alias("good"))
-    sums = counts.agg(F.sum("bad").alias("all_bad"), F.sum("good").alias("all_good"), F.count("*").alias("kinds"))
-    odds = counts.join(F.broadcast(sums)).select(
-        "word", F.log((F.col("bad") + 1) / (F.col("all_bad") + F.col("kinds")) * (F.col("all_good") + F.col("kinds")) / (F.col("good") + 1)).alias("odds")
-    )
-    prior = math.log((classes.get(1, 0) + 1) / (classes.get(0, 0) + 1))
-    judged = words.join(odds, "word").groupBy("host", "path").agg((F.sum("odds") + prior > 0).alias("block"))
-
-    found = parts.join(judged, ["host", "path"], "left").withColumn("found", longest_rule(rules))
+    odds, prior = word_odds(parts.select("host", "path"), costs, total, blocked)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = _word_finder(costs, total)
+        for batch in batches:
+            found = (find(*address) for address in _addresses(batch))
+            block = [bool(words) and prior + sum(odds[_slot(word)] for word in words) > 0 for words in found]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block, pa.bool_())], [*batch.schema.names, "block"])
+
+    judged = parts.mapInArrow(judge, f"page_id {parts.schema['page_id'].dataType.simpleString()}, host string, path string, block boolean")
+    found = judged.withColumn("found", longest_rule(rules))
     verdict = F.coalesce("found.verdict", F.when(F.col("block"), "block").otherwise("allow"))
     return found.select("page_id", "host", "path", F.col("found.rule").alias("rule"), verdict.alias("verdict"))
