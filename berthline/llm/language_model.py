@@ -3,6 +3,9 @@
 Word pairs and words are counted in tables spread by their hash and joined to
 the pairs of each document. A document's own pairs are taken off the counts,
 so a text is never its own evidence.
+
+A pair is one number: the 32-bit hash of its first word, then that of its
+second. So a row carries no more than the pair, its document and its number.
 """
 
 from __future__ import annotations
@@ -14,29 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from berthline.llm.rolling import Rolling, chunks, word_hashes, words
+from berthline.llm.rolling import chunks, mix, word_hashes, words
+from berthline.llm.rows import saved
 
 #: The factor for each step back to a shorter gram.
 BACKOFF = 0.4
 
 
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each document's distinct word pairs with their two words and their number in it."""
+    """Each document's distinct word pairs with their number in it."""
     for batch in batches:
         for texts in chunks(batch.column("text")):
             found = words(texts)
-            codes, document = word_hashes(texts, found, lower=True), found.documents()
+            codes, document = mix(word_hashes(texts, found, lower=True)) >> np.uint64(32), found.documents()
             if len(codes) < 2:
                 continue
             inside = np.flatnonzero(document[1:] == document[:-1])
-            pair = Rolling(codes).windows(2)[inside]
-            order = np.lexsort((pair, document[inside]))
-            at, pair = inside[order], pair[order]
-            new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (document[at][1:] != document[at][:-1]))[: len(pair)])
-            at, n = at[new], np.diff(np.append(new, len(pair)))
-            columns = [pair[new].view(np.int64), codes[at].view(np.int64), codes[at + 1].view(np.int64), n.astype(np.int32)]
-            ids = batch.column("doc_id").take(pa.array(texts.first + document[at]))
-            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], ["doc_id", "pair", "first", "second", "n"])
+            pair, document = (codes[:-1] << np.uint64(32) | codes[1:])[inside], document[inside]
+            order = np.lexsort((pair, document))
+            pair, document = pair[order], document[order]
+            new = np.flatnonzero(np.append(True, (pair[1:] != pair[:-1]) | (document[1:] != document[:-1]))[: len(pair)])
+            n = np.diff(np.append(new, len(pair)))
+            ids = batch.column("doc_id").take(pa.array(texts.first + document[new]))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(pair[new].view(np.int64)), pa.array(n.astype(np.int32))], ["doc_id", "pair", "n"])
 
 
 def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
@@ -47,15 +50,18 @@ def score_documents(docs: DataFrame, backoff: float = BACKOFF) -> DataFrame:
     all second words, counted at least once. A-Z count as a-z. Rows without
     an id are counted but not scored; repeated rows count each time.
     """
-    pairs = docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(_pairs, "doc_id long, pair long, first long, second long, n int")
-    of_pair = pairs.groupBy("pair").agg(F.sum("n").alias("pair_n"))
-    of_first = pairs.groupBy("first").agg(F.sum("n").alias("first_n"))
-    of_second = pairs.groupBy("second").agg(F.sum("n").alias("second_n"))
-    total = pairs.agg(F.sum("n").alias("total"))
-
-    joined = pairs.where("doc_id IS NOT NULL").join(of_pair, "pair").join(of_first, "first").join(of_second, "second").join(F.broadcast(total))
-    others = F.col("pair_n") - F.col("n")
-    share = F.when(others > 0, others / (F.col("first_n") - F.col("n"))).otherwise(backoff * F.greatest(F.col("second_n") - F.col("n"), F.lit(1)) / F.col("total"))
+    pairs = docs.select("doc_id", "text").where("text IS NOT NULL").mapInArrow(_pairs, "doc_id long, pair long, n int")
+    counts = saved(pairs.groupBy("pair").agg(F.sum("n").alias("pair_n"), (F.count("*") > 1).alias("shared")), "pair-counts")
+
+    # A pair that several documents hold is weighed by its first word's count, any other one by its second's.
+    first, second = F.shiftrightunsigned("pair", 32), -1 - F.col("pair").bitwiseAND(0xFFFFFFFF)
+    of_word = counts.select(F.explode(F.array(first, second)).alias("word"), "pair_n").groupBy("word").agg(F.sum("pair_n").alias("word_n"))
+    weighed = counts.withColumn("word", F.when(F.col("shared"), first).otherwise(second)).join(of_word, "word").drop("word")
+    total = counts.agg(F.sum("pair_n").alias("total"))
+
+    joined = pairs.where("doc_id IS NOT NULL").join(weighed, "pair").join(F.broadcast(total))
+    others, rest = F.col("pair_n") - F.col("n"), F.col("word_n") - F.col("n")
+    share = F.when(F.col("shared"), others / rest).otherwise(backoff * F.greatest(rest, F.lit(1)) / F.col("total"))
     return joined.groupBy("doc_id").agg(
         F.sum("n").alias("n_pairs"), (F.sum(F.col("n") * F.log(share)) / F.sum("n")).alias("mean_log_score")
     )
