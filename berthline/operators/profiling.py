@@ -7,10 +7,10 @@ helpers, so a busy shared id does not serialise onto one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from berthline.functions.numeric import round_half_away, seconds_between
+from berthline.functions.numeric import epoch_bucket, round_half_away, seconds_between
 from berthline.operators.windows import with_neighbours
 from berthline.params import DEFAULT_RULES, Rules
 
@@ -145,13 +145,12 @@ def moving_vessels(area: DataFrame, fast: float = 5.0, slow: float = 0.5, k: int
     return _top(per_vessel, "pings", "mmsi", k)
 
 
-def state_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Each vessel's first report and every report that changes state or status.
+# The order of a vessel's raw reports, NULLs last.
+REPORT_ORDER = ["base_date_time", "sog", "status", "lat", "lon", "feed_date"]
 
-    State is 'at rest' below ``at_rest_knots`` and 'moving' otherwise (NULL
-    speed is moving). Status changes are NULL-safe. Equal times are ordered
-    by speed, status, lat, lon and feed day, NULLs last.
-    """
+
+def with_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Reports with their ``state``, the previous report's time, and whether state or status ``changed`` since."""
     rows = decoded.where(F.col("mmsi").isNotNull() & F.col("base_date_time").isNotNull()).withColumn(
         "state",
         F.when(F.col("sog") < F.lit(float(at_rest_knots)), F.lit("at rest")).otherwise(F.lit("moving")),
@@ -159,8 +158,8 @@ def state_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules =
     n = with_neighbours(
         rows.select("mmsi", "base_date_time", "sog", "status", "lat", "lon", "feed_date", "state"),
         keys=["mmsi"],
-        order=["base_date_time", "sog", "status", "lat", "lon", "feed_date"],
-        values=["state", "status"],
+        order=REPORT_ORDER,
+        values=["state", "status", "base_date_time"],
         bucket_seconds=rules.track_bucket_seconds,
     )
     changed = (
@@ -168,7 +167,17 @@ def state_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules =
         | (F.col("state") != F.col("prev_state"))
         | ~F.col("status").eqNullSafe(F.col("prev_status"))
     )
-    return n.where(changed).select(
+    return n.withColumn("changed", changed)
+
+
+def state_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each vessel's first report and every report that changes state or status.
+
+    State is 'at rest' below ``at_rest_knots`` and 'moving' otherwise (NULL
+    speed is moving). Status changes are NULL-safe. Equal times are ordered
+    by speed, status, lat, lon and feed day, NULLs last.
+    """
+    return with_changes(decoded, at_rest_knots, rules).where("changed").select(
         "mmsi",
         F.col("base_date_time").alias("t"),
         "state",
@@ -179,6 +188,33 @@ def state_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules =
     )
 
 
+def follow_ship(decoded: DataFrame, mmsi: int | None, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One ship's stretches of unchanged state and status, with their reports and longest silence.
+
+    Stretches are numbered by adding up changes within each time bucket and
+    over the buckets before it, so a busy id is spread over many tasks.
+    """
+    ship = decoded.where(F.col("mmsi") == F.lit(mmsi).cast("long"))
+    rows = with_changes(ship, rules=rules).withColumn("bucket", epoch_bucket(F.col("base_date_time"), rules.track_bucket_seconds))
+    order = [F.col(c).asc_nulls_last() for c in REPORT_ORDER]
+    within = Window.partitionBy("mmsi", "bucket").orderBy(*order, F.desc("changed")).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("mmsi").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = rows.groupBy("mmsi", "bucket").agg(F.count_if("changed").alias("n"))
+    earlier = earlier.select("mmsi", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    numbered = rows.withColumn("own", F.count_if("changed").over(within)).join(earlier, ["mmsi", "bucket"])
+
+    first = F.max(F.when(F.col("changed"), F.struct("state", "status", "lat", "lon")))
+    stretches = numbered.groupBy("mmsi", (F.col("earlier") + F.col("own")).alias("seq")).agg(
+        F.min("base_date_time").alias("t_from"),
+        F.max("base_date_time").alias("t_to"),
+        first.alias("first"),
+        F.count("*").alias("pings"),
+        F.max(seconds_between(F.col("prev_base_date_time"), F.col("base_date_time"))).alias("longest_gap"),
+    )
+    place = [round_half_away(F.col(f"first.{c}"), 4).alias(c) for c in ("lat", "lon")]
+    return stretches.select("mmsi", "seq", "t_from", "t_to", "first.state", "first.status", *place, "pings", "longest_gap")
+
+
 def report_gaps(
     rows: DataFrame, time_col: str, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()
 ) -> DataFrame:

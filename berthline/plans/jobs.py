@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthline.operators import outages, overlaps, profiling, quality
+from berthline.operators import outages, overlaps, profiling, quality, traffic
 from berthline.operators.calls import CALL_COLUMNS, port_call_summary as summarize_calls
 from berthline.operators.spatial import match_ports, port_boxes as boxes_of
 from berthline.operators.tracks import vessel_day_jumps as day_jumps
 from berthline.plans import checks
-from berthline.plans.build import build_tables
+from berthline.plans.build import SavedTables, build_tables
 from berthline.plans.model import PortCallModel, landed_rows
 from berthline.session import fresh_dir
 from berthline.sources.feed import decoded_feed, read_feed, read_ports, read_raw
@@ -45,6 +45,12 @@ def model(spark: SparkSession, data_dir: str) -> PortCallModel:
     return PortCallModel.from_feed(feed(spark, data_dir), ports(spark, data_dir), materialize=True)
 
 
+def built(spark: SparkSession, data_dir: str) -> SavedTables:
+    """The seven derived tables, each computed once and saved, for jobs that read several of them many times."""
+    landed = landed_rows(feed(spark, data_dir), ports(spark, data_dir))
+    return build_tables(spark, landed, ports(spark, data_dir), fresh_dir(spark, "tables"))
+
+
 # Feed and landing.
 
 
@@ -83,9 +89,7 @@ def reland_resent_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_derived_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the seven derived tables; their row counts."""
-    landed = landed_rows(feed(spark, data_dir), ports(spark, data_dir))
-    saved = build_tables(spark, landed, ports(spark, data_dir), fresh_dir(spark, "tables"))
-    return saved.row_counts()
+    return built(spark, data_dir).row_counts()
 
 
 def add_days_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,9 +162,24 @@ def port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return model(spark, data_dir).calls
 
 
+def port_call_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The port calls that the re-delivered day adds, removes or changes."""
+    return traffic.call_changes(port_calls(spark, data_dir), reland_and_rebuild(spark, data_dir))
+
+
 # Reports over derived tables.
 
 
+def voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships' voyages from port to port, with their sailing time."""
+    return traffic.voyages(port_calls(spark, data_dir))
+
+
+def port_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships in port, arrivals and departures per port and hour."""
+    return traffic.port_occupancy(port_calls(spark, data_dir))
+
+
 def geofence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned position, of any type, matched to the port circles holding it."""
     m = model(spark, data_dir)
@@ -190,7 +209,8 @@ def vessel_day_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report gaps of cleaned positions per vessel type."""
     m = model(spark, data_dir)
-    return profiling.fleet_gap_distribution(m.positions, m.vessels)
+    vessels = m.vessels  # saves the positions
+    return profiling.fleet_gap_distribution(m.positions, vessels)
 
 
 def hourly_port_pings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,8 +265,9 @@ def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_aware_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Port calls rejoined across feed outages and incomplete next to one."""
     m = model(spark, data_dir)
-    found = outages.feed_outages(match_ports(m.positions, m.ports), m.rules)
-    return outages.outage_aware_port_calls(m.visits, found, m.vessels, m.ports, m.rules)
+    visits = m.visits  # saves the positions
+    found = outages.feed_outages(match_ports(m.positions, m.ports), m.rules).checkpoint()
+    return outages.outage_aware_port_calls(visits, found, m.vessels, m.ports, m.rules)
 
 
 # Data tests.
@@ -254,17 +275,17 @@ def outage_aware_port_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL counts of the ten required columns."""
-    return checks.not_null_violations(model(spark, data_dir))
+    return checks.not_null_violations(built(spark, data_dir))
 
 
 def unique_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values in the columns that must be unique."""
-    return checks.unique_violations(model(spark, data_dir))
+    return checks.unique_violations(built(spark, data_dir))
 
 
 def reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown port codes in port positions and calls."""
-    return checks.reference_violations(model(spark, data_dir))
+    return checks.reference_violations(built(spark, data_dir))
 
 
 def accepted_value_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,7 +320,7 @@ def overlapping_ports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failing-row counts of all twenty data tests."""
-    return checks.run_data_tests(model(spark, data_dir))
+    return checks.run_data_tests(built(spark, data_dir))
 
 
 # Raw-feed profiling.
@@ -360,6 +381,14 @@ def state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.state_changes(decoded_feed(feed(spark, data_dir)))
 
 
+def follow_ship(spark: SparkSession, data_dir: str, mmsi: int | None = None) -> DataFrame:
+    """One ship's stretches of unchanged state and status; the ship with the most port calls unless given."""
+    if mmsi is None:
+        busiest = port_calls(spark, data_dir).groupBy("mmsi").count().orderBy(F.desc("count"), "mmsi").first()
+        mmsi = busiest and busiest.mmsi
+    return profiling.follow_ship(decoded_feed(feed(spark, data_dir)), mmsi)
+
+
 def gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vessel, exact median, p95 and maximum gap between raw reports."""
     return profiling.gap_statistics(feed(spark, data_dir))

@@ -85,33 +85,47 @@ class PortCallModel:
         rebuilds of a few vessels.
         """
         model = cls(None, ports, rules)
-        model.__dict__["positions"] = positions
+        model.__dict__["_positions"] = positions
         if window is not None:
             model.__dict__["window"] = window
         return model
 
-    @cached_property
+    # Positions, vessels and tracks are the saved tables once a later one needed them.
+
+    @property
     def positions(self) -> DataFrame:
-        return clean_positions(self.landed, self.rules)
+        return self.__dict__.get("_positions_in", self._positions)
+
+    @property
+    def vessels(self) -> DataFrame:
+        return self.__dict__.get("_vessels_in", self._vessels)
+
+    @property
+    def tracks(self) -> DataFrame:
+        return self.__dict__.get("_tracks_in", self._tracks)
 
     @cached_property
     def _positions_in(self) -> DataFrame:
-        return self._shared(self.positions)
+        return self._shared(self._positions)
 
     @cached_property
     def _vessels_in(self) -> DataFrame:
-        return self._shared(self.vessels)
+        return self._shared(self._vessels)
 
     @cached_property
     def _tracks_in(self) -> DataFrame:
-        return self._shared(self.tracks)
+        return self._shared(self._tracks)
 
     @cached_property
-    def vessels(self) -> DataFrame:
+    def _positions(self) -> DataFrame:
+        return clean_positions(self.landed, self.rules)
+
+    @cached_property
+    def _vessels(self) -> DataFrame:
         return vessel_profiles(self._positions_in)
 
     @cached_property
-    def tracks(self) -> DataFrame:
+    def _tracks(self) -> DataFrame:
         return position_tracks(self._positions_in, self._vessels_in, self.rules)
 
     @cached_property

@@ -12,13 +12,14 @@ interrupted range needs no cleanup: landing is idempotent per day.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthline.params import DEFAULT_RULES, Rules
 from berthline.plans.model import landed_rows
-from berthline.sources.feed import FEED_COLUMNS, FEED_SCHEMA, read_raw
+from berthline.sources.feed import FEED_COLUMNS, FEED_SCHEMA, feed_paths, read_daily_files, read_raw
 
 
 def day_range(start: dt.date, end: dt.date | None = None) -> list[dt.date]:
@@ -112,6 +113,28 @@ def land_feed(spark: SparkSession, feed: DataFrame, ports: DataFrame, root: str,
     return land_days(spark, feed, ports, root, feed_day_span(feed), rules)
 
 
+def land_files(
+    spark: SparkSession,
+    template: str,
+    ports: DataFrame,
+    root: str,
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Land every day from ``start`` to ``end`` that has a file, and report the rows stored per day.
+
+    ``template`` names a day's file, with ``{year}`` and ``{date}``; the date
+    in a file's name is the day of all its reports. Open ends take all files.
+    """
+    names = read_daily_files(spark, template.format(year="*", date="*")).inputFiles()
+    found = {dt.date.fromisoformat(d) for name in names for d in re.findall(r"\d{4}-\d{2}-\d{2}", name.rsplit("/", 1)[-1])[:1]}
+    days = sorted(d for d in found if (start is None or d >= start) and (end is None or d <= end))
+    if not days:
+        return spark.createDataFrame([], "feed_date date, landed_rows bigint")
+    return land_days(spark, read_daily_files(spark, *feed_paths(template, days)), ports, root, days, rules)
+
+
 def reland(
     spark: SparkSession,
     resend: DataFrame,
