@@ -29,6 +29,10 @@ END = 1
 RANKED = 100_000
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 200_000
+#: Words encoded in one call; the tokenizer's own record of a word is far larger than its ids.
+TOGETHER = 4_000
+#: Text bytes tokenized at once; one longer document is taken alone.
+CHUNK_BYTES = 250_000
 
 LETTER = np.zeros(256, dtype=bool)
 LETTER[48:58] = LETTER[65:91] = LETTER[97:123] = True
@@ -70,14 +74,16 @@ class Encoder:
             self.forget()
         units = _units(texts)
         hashes, first, inverse = np.unique(Rolling(CODES[texts.data]).spans(units.starts, units.ends), return_index=True, return_inverse=True)
-        new = [i for i, h in enumerate(hashes.tolist()) if h not in self.known]
+        new = np.array([i for i, h in enumerate(hashes.tolist()) if h not in self.known], dtype=np.int64)
         data = texts.data.tobytes()
-        spans = zip(units.starts[first[new]].tolist(), units.ends[first[new]].tolist())
-        encoded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-        for i, word in zip(hashes[new].tolist(), encoded):
-            self.known[i] = len(self.ends) - 1
-            self.ids.extend(word.ids)
-            self.ends.append(len(self.ids))
+        for at in range(0, len(new), TOGETHER):
+            some = new[at : at + TOGETHER]
+            spans = zip(units.starts[first[some]].tolist(), units.ends[first[some]].tolist())
+            encoded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
+            for i, word in zip(hashes[some].tolist(), encoded):
+                self.known[i] = len(self.ends) - 1
+                self.ids.extend(word.ids)
+                self.ends.append(len(self.ids))
         places = np.array([self.known[h] for h in hashes.tolist()], dtype=np.int64)[inverse]
         ends = np.array(self.ends)
         starts, counts = ends[places], ends[places + 1] - ends[places]
@@ -95,7 +101,7 @@ def _pieces(tokenizer: str, with_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(tokenizer)
         for batch in batches:
-            for texts in chunks(batch.column("text")):
+            for texts in chunks(batch.column("text"), CHUNK_BYTES):
                 ids, bounds = encoder.encode(texts)
                 pieces = -(-np.diff(bounds) // CAPACITY)
                 document = np.repeat(np.arange(len(texts)), pieces)
