@@ -37,8 +37,10 @@ RULES = [
     ("n_marks / n_words", 0.05, 0.2),
 ]
 
-#: The least share of the texts that a rule calls bad which are taken to be bad.
+#: The least probability of bad quality that one rule's vote for it gives a text.
 TRUST = 0.8
+#: How often the votes for good quality can multiply a text's odds, all together.
+PRAISE = 2
 #: The share of good texts expected before any vote; votes that are mostly withheld can't tell it.
 USUAL = 0.9
 
@@ -114,24 +116,28 @@ def posteriors(counts: dict[str, int], rounds: int = 200) -> dict[str, float]:
     """The probability of good quality for each combination of votes, from how often each occurs.
 
     The first belief trusts every rule that calls a text bad; the rounds then
-    correct it by how each rule's votes go with those of the others, but never
-    below ``TRUST``. Without that bound, rules that happen to agree would
-    outvote one that alone sees its kind of fault. To abstain says nothing.
+    correct it by how each rule's votes go with those of the others. Without
+    bounds, rules that happen to agree would outvote one that alone sees its
+    kind of fault. So a vote for bad never weighs less than ``TRUST`` asks,
+    and votes for good, which only say that other faults are missing, never
+    more than ``PRAISE``. Both bounds hold however common a fault is. To
+    abstain says nothing.
     """
     if not counts:
         return {}
     cast = np.array([["gb-".index(v) for v in key] for key in counts])
     weight = np.array(list(counts.values()), dtype=float)
     belief = np.where((cast == 1).any(axis=1), 0.05, 0.95)
+    usual = np.log(USUAL / (1 - USUAL))
+    least = np.log((1 - TRUST) / TRUST) - usual
     for _ in range(rounds):
-        odds = np.full(len(weight), np.log(USUAL / (1 - USUAL)))
+        praise, blame = np.zeros(len(weight)), np.zeros(len(weight))
         for rule in cast.T:
-            for_good, for_bad = (np.bincount(rule, weight * b, 3) for b in (belief, 1 - belief))
-            called = for_good[1] + for_bad[1]
-            for_bad[1] = max(for_bad[1], TRUST * called)
-            for_good[1] = called - for_bad[1]
-            for_good, for_bad = for_good + 1, for_bad + 1
-            odds += np.append(np.log(for_good / for_good.sum() / (for_bad / for_bad.sum()))[:2], 0)[rule]
+            for_good, for_bad = (np.bincount(rule, weight * b, 3) + 1 for b in (belief, 1 - belief))
+            good, bad, _ = np.log(for_good / for_good.sum() / (for_bad / for_bad.sum()))
+            praise += np.where(rule == 0, good, 0)
+            blame += np.where(rule == 1, min(bad, least), 0)
+        odds = usual + np.clip(praise, 0, np.log(PRAISE)) + blame
         before, belief = belief, 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         if np.abs(belief - before).max() < 1e-6:
             break
