@@ -1,6 +1,7 @@
 """Judgement of page addresses by rules, and by the words in them where no rule applies.
 
-Names that run words together are split by a unigram Viterbi search. A
+Names that run words together are split by a unigram Viterbi search over all
+words of the pages: each host is joined to the counts of those it can hold. A
 multinomial naive Bayes model over the words of host and path then tells
 addresses like those with blocked words from all others.
 """
@@ -10,18 +11,20 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator
 from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from berthline.llm.rows import saved
+
 #: Words whose presence in a host marks the addresses that the model learns to block.
 BLOCKED = ("ads", "adult", "bets", "casino", "pills", "porn", "spam", "xxx")
-#: The most frequent words that names are split into.
-VOCABULARY = 50_000
+#: How often a blocked word counts at least when names are split.
+BLOCKED_COUNT = 1000
+#: The most letters of a word that names are split into.
 LONGEST = 24
 #: The model's table of words, shared by hash, so that its size doesn't grow with the addresses.
 SLOTS = 1 << 16
@@ -60,36 +63,55 @@ def split_name(name: str, costs: dict[str, float], total: float) -> list[str]:
     return words[::-1]
 
 
-def _word_finder(costs: dict[str, float], total: float) -> Callable[[str, str], list[str]]:
-    """A function that lists the words of a host and, each after a slash, those of a path."""
-    split = lru_cache(100_000)(lambda name: split_name(name, costs, total))
+def _pieces(name: Column) -> Column:
+    """All substrings of two to ``LONGEST`` letters of a name of two letters or more."""
+    size = F.length(name)
+    ends = lambda start: F.sequence(F.lit(2), F.least(F.lit(LONGEST), size - start + 1))
+    return F.flatten(F.transform(F.sequence(F.lit(1), size - 1), lambda start: F.transform(ends(start), lambda n: name.substr(start, n))))
+
+
+def split_hosts(hosts: DataFrame, counts: DataFrame, blocked: tuple[str, ...]) -> DataFrame:
+    """Each distinct ``host`` with the ``words`` of its names, by the ``counts (word, n)`` of all words."""
+    usual = {r.word: r.n for r in counts.where(F.col("word").isin(list(blocked))).collect()}
+    raised = {w: max(usual.get(w, 0), BLOCKED_COUNT) for w in blocked}
+    total = math.log(max(1, (counts.agg(F.sum("n")).first()[0] or 0) - sum(usual.values()) + sum(raised.values())))
 
-    def find(host: str, path: str) -> list[str]:
-        of_host = [word for name in re.findall("[a-z]+", host) for word in split(name)]
-        return of_host + [f"/{word}" for word in re.findall("[a-z]+", path.lower())]
+    hosts = hosts.select("host").distinct()
+    names = F.regexp_extract_all("host", F.lit("[a-z]{2,}"), F.lit(0))
+    pieces = hosts.select("host", F.explode(F.array_distinct(F.flatten(F.transform(names, _pieces)))).alias("word"))
+    known = pieces.join(counts, "word").groupBy("host").agg(F.collect_list("word").alias("known"), F.collect_list("n").alias("n"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for host, known, n in zip(*(batch.column(c).to_pylist() for c in ("host", "known", "n"))):
+                costs = {w: total - math.log(k) for w, k in (dict(zip(known or (), n or ())) | raised).items()}
+                found.append([word for name in re.findall("[a-z]+", host) for word in split_name(name, costs, total)])
+            yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(found, pa.list_(pa.string()))], ["host", "words"])
 
-    return find
+    return hosts.join(known, "host", "left").select("host", "known", "n").mapInArrow(run, "host string, words array<string>")
 
 
-def _addresses(batch: pa.RecordBatch) -> Iterator[tuple[str, str]]:
-    return zip(batch.column("host").to_pylist(), batch.column("path").to_pylist())
+def _words(batch: pa.RecordBatch) -> Iterator[list[str]]:
+    """For each address the words of its host and, each after a slash, those of its path."""
+    for of_host, path in zip(batch.column("words").to_pylist(), batch.column("path").to_pylist()):
+        yield of_host + [f"/{word}" for word in re.findall("[a-z]+", path.lower())]
 
 
 def _slot(word: str) -> int:
     return crc32(word.encode()) % SLOTS
 
 
-def word_odds(addresses: DataFrame, costs: dict[str, float], total: float, blocked: tuple[str, ...]) -> tuple[dict[int, float], float]:
+def word_odds(addresses: DataFrame, blocked: tuple[str, ...]) -> tuple[dict[int, float], float]:
     """For each slot how much its words speak for blocking, in log odds, and the odds without any word.
 
     Each task sends at most two counts a slot, so frequent words meet no single task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, counts = _word_finder(costs, total), Counter()
+        counts = Counter()
         for batch in batches:
-            for host, path in _addresses(batch):
-                words = find(host, path)
+            for words in _words(batch):
                 bad = not set(words).isdisjoint(blocked)
                 counts.update((_slot(word), bad) for word in words)
                 counts[-1, bad] += bool(words)
@@ -113,22 +135,19 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], blocked: tuple[st
     Rows that repeat an address get the same verdict.
     """
     text = F.lower(F.regexp_replace("html", "(?s)<[^>]*>", " "))
-    counted = pages.select(F.explode(F.regexp_extract_all(text, F.lit("[a-z]{2,24}"), F.lit(0))).alias("word")).groupBy("word").count()
-    common = {r.word: r["count"] for r in counted.orderBy(F.desc("count"), "word").limit(VOCABULARY).collect()}
-    common |= {w: max(common.get(w, 0), 1000) for w in blocked}
-    total = math.log(sum(common.values()))
-    costs = {w: total - math.log(n) for w, n in common.items()}
+    found = F.explode(F.regexp_extract_all(text, F.lit(f"[a-z]{{2,{LONGEST}}}"), F.lit(0)))
+    counts = saved(pages.select(found.alias("word")).groupBy("word").agg(F.count("*").alias("n")), "page-words")
 
     host, path = host_and_path("url")
     parts = pages.select("page_id", host.alias("host"), path.alias("path"))
-    odds, prior = word_odds(parts.select("host", "path"), costs, total, blocked)
+    parts = parts.join(saved(split_hosts(parts, counts, blocked), "host-words"), "host").select("page_id", "host", "path", "words")
+    odds, prior = word_odds(parts.select("path", "words"), blocked)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = _word_finder(costs, total)
         for batch in batches:
-            found = (find(*address) for address in _addresses(batch))
-            block = [bool(words) and prior + sum(odds[_slot(word)] for word in words) > 0 for words in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(block, pa.bool_())], [*batch.schema.names, "block"])
+            block = [bool(words) and prior + sum(odds[_slot(word)] for word in words) > 0 for words in _words(batch)]
+            kept = ["page_id", "host", "path"]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(block, pa.bool_())], [*kept, "block"])
 
     judged = parts.mapInArrow(judge, f"page_id {parts.schema['page_id'].dataType.simpleString()}, host string, path string, block boolean")
     found = judged.withColumn("found", longest_rule(rules))
