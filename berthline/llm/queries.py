@@ -9,6 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthline.llm.benchmark_leaks import benchmark_leaks
+from berthline.llm.boundaries import fill_in_middle, restored_text
+from berthline.llm.byte_pairs import decode_ids, encode_texts
+from berthline.llm.importance import draw_like_target
 from berthline.llm.language_model import score_documents
 from berthline.llm.licenses import find_licenses
 from berthline.llm.near_duplicates import near_duplicates
@@ -100,3 +103,31 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the rest of the corpus predicts each document's word pairs."""
     return score_documents(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def middles_moved(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document with its middle moved last, and of the text rebuilt from that."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    return fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored_text("text", "form"), 256).alias("restored_sha256"),
+    )
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the bytes that they decode to."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
+    table = tokenizer_file("byte_bpe_50k.tiktoken")
+    return decode_ids(encode_texts(docs, table), table).select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256")
+    )
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark's wording, and the rank of the tenth drawn by it."""
+    return draw_like_target(*(spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")))
