@@ -8,13 +8,13 @@ vessel type. Layout under one state folder:
     The keys first seen in batch N. A batch looks up only the report days
     it touches, so repeated and late copies are recognised without
     scanning the whole store.
-``hourly/batch=N``
-    Per port and hour, the number of keys first seen in batch N; the
-    current count is their sum.
-``sessions/batch=N``
-    The sessions of every (mmsi, port) that batch N brought new keys for,
-    after merging them in. A pair's current sessions are those of the last
-    batch that touched it.
+``hourly``
+    Keys per port and hour, replaced for the hours that a batch touches.
+``sessions``
+    The sessions of every (mmsi, port), replaced for the pairs that a batch
+    brought new keys for.
+
+The last two are change tables (``streaming.changes``).
 
 New keys are first sessionised among themselves with the skew-safe
 bucketed windows, then merged as intervals with the pair's stored
@@ -35,11 +35,12 @@ from berthline.operators.windows import sessionize
 from berthline.params import DEFAULT_RULES, Rules
 from berthline.session import shared_dir
 from berthline.sources.feed import decode_points
+from berthline.streaming.changes import ChangeTable, read_table
 from berthline.streaming.source import drain, feed_stream
-from berthline.streaming.tables import _read, _write_batch
 
 KEY = ["port_code", "mmsi", "base_date_time"]
 PAIR = ["mmsi", "port_code"]
+HOUR = ["port_code", "window_start"]
 
 
 def presence_keys(feed_rows: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -86,12 +87,6 @@ def point_sessions(keys: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ).drop("visit_seq")
 
 
-def latest_per_pair(log: DataFrame) -> DataFrame:
-    """Rows of a sessions log from the last batch that touched each pair."""
-    last = log.groupBy(*PAIR).agg(F.max("batch").alias("batch"))
-    return log.join(last, PAIR + ["batch"], "inner")
-
-
 class PresenceStore:
     """The state folder of the hourly-pings and port-sessions stream."""
 
@@ -101,25 +96,22 @@ class PresenceStore:
         self.root = root
         self.ports = ports
         self.rules = rules
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        self.hourly = ChangeTable(spark, f"{root}/hourly", "port_code string, window_start timestamp_ntz, pings bigint", HOUR)
+        sessions = "mmsi bigint, port_code string, session_start timestamp_ntz, session_end timestamp_ntz, pings bigint"
+        self._sessions = ChangeTable(spark, f"{root}/sessions", sessions, PAIR)
 
     def hourly_pings(self) -> DataFrame:
         """Distinct keys per port and UTC hour of report time."""
-        log = _read(self.spark, self.path("hourly"))
-        if log is None:
-            return self.spark.createDataFrame([], "port_code string, window_start timestamp_ntz, pings bigint")
-        return log.groupBy("port_code", "window_start").agg(F.sum("pings").cast("long").alias("pings"))
+        return self.hourly.current()
 
     def sessions(self) -> DataFrame:
         """Current sessions of every (mmsi, port_code)."""
-        log = _read(self.spark, self.path("sessions"))
-        if log is None:
-            return self.spark.createDataFrame(
-                [], "mmsi bigint, port_code string, session_start timestamp_ntz, session_end timestamp_ntz, pings bigint"
-            )
-        return latest_per_pair(log).select(*PAIR, "session_start", "session_end", "pings")
+        return self._sessions.current()
+
+    def compact(self, before: int | None = None) -> None:
+        """Fold the changes of past batches into current tables, of those earlier than ``before`` if given."""
+        self.hourly.fold(before)
+        self._sessions.fold(before)
 
     def apply(self, feed_rows: DataFrame, batch_id: int, want_sessions: bool = True) -> None:
         """Fold one micro-batch of raw feed rows into the store."""
@@ -128,7 +120,7 @@ class PresenceStore:
         days = [r[0] for r in keys.select("key_day").distinct().collect()]
         if not days:
             return
-        stored = _read(self.spark, self.path("keys"))
+        stored = read_table(self.spark, f"{self.root}/keys")
         if stored is not None:
             seen = stored.where(F.col("key_day").isin(days) & (F.col("batch") < batch_id)).select(*KEY)
             keys = keys.join(seen, KEY, "left_anti")
@@ -139,21 +131,20 @@ class PresenceStore:
             .option("partitionOverwriteMode", "dynamic")
             .option("compression", "zstd")
             .partitionBy("key_day", "batch")
-            .parquet(self.path("keys"))
+            .parquet(f"{self.root}/keys")
         )
         hourly = keys.groupBy("port_code", hour_start(F.col("base_date_time")).alias("window_start")).agg(
             F.count(F.lit(1)).alias("pings")
         )
-        _write_batch(hourly, self.path("hourly"), batch_id)
+        earlier = self.hourly.current(before=batch_id).join(hourly, HOUR, "left_semi")
+        hourly = hourly.unionByName(earlier).groupBy(*HOUR).agg(F.sum("pings").alias("pings"))
+        self.hourly.write(hourly, hourly, batch_id)
         if not want_sessions:
             return
-        fresh = point_sessions(keys, self.rules)
-        log = _read(self.spark, self.path("sessions"))
-        if log is not None:
-            earlier = latest_per_pair(log.where(F.col("batch") < batch_id))
-            earlier = earlier.join(keys.select(*PAIR).distinct(), PAIR, "left_semi")
-            fresh = fresh.unionByName(earlier.select(*fresh.columns))
-        _write_batch(merge_sessions(fresh, self.rules.visit_gap_seconds), self.path("sessions"), batch_id)
+        pairs = keys.select(*PAIR).distinct()
+        earlier = self._sessions.current(before=batch_id).join(pairs, PAIR, "left_semi")
+        merged = merge_sessions(point_sessions(keys, self.rules).unionByName(earlier), self.rules.visit_gap_seconds)
+        self._sessions.write(merged, pairs, batch_id)
 
 
 def stream_presence(
@@ -165,11 +156,19 @@ def stream_presence(
     want_sessions: bool = True,
     files_per_trigger: int = 1,
     rules: Rules = DEFAULT_RULES,
+    compact_every: int = 50,
 ) -> PresenceStore:
-    """Fold newly arrived feed files into the presence store under ``root``."""
+    """Fold newly arrived feed files into the presence store under ``root``.
+
+    Before every ``compact_every``-th batch, the changes of the earlier ones
+    are folded together.
+    """
     store = PresenceStore(spark, root, ports, rules)
-    writer = feed_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
-        lambda batch, batch_id: store.apply(batch, batch_id, want_sessions)
-    )
-    drain(writer, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            store.compact(before=batch_id)
+        store.apply(batch, batch_id, want_sessions)
+
+    drain(feed_stream(spark, source, files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
     return store

@@ -2,36 +2,30 @@
 
 Layout under one state folder:
 
-``positions/batch=N/observed_day=D``
-    The cleaned positions, one row per (mmsi, observed_at). A micro-batch
-    writes a new version of only the report days it touches, each with the
-    best row of every key among the stored and the new copies.
-``versions/batch=N``
-    The days that batch N has written completely. Readers take each day from
-    the last batch listed here, so a batch that stops part-way loses nothing
-    and its replay starts from the same rows.
-``window/batch=N``
-    The first and last report time of batch N; the data window is their
-    minimum and maximum.
-``touched/batch=N``, ``conflicts/batch=N``, ``calls/batch=N``
-    The vessels that batch N brought reports for, and their identity
-    conflicts and port calls recomputed from all their stored positions.
-    A vessel's current rows are those of the last batch that touched it,
-    so a call that stops qualifying vanishes with the next recompute. The
-    completeness flag of every call is re-derived from the current data
-    window when the table is read.
-
-Only the vessels of a batch are recomputed; other vessels' rows stay as
-they are. Every write is keyed by the batch id and each step reads only
-earlier or same-batch state, so a batch that failed part-way is simply
-run again.
+``positions/<name>/observed_day=D``
+    Cleaned positions, one row per (mmsi, observed_at). A micro-batch writes
+    the report days it touches anew, each with the best row of every key among
+    the stored and the new copies. Nothing written is changed later.
+``days``
+    For each report day, the folder that holds it and its first and last
+    report time. A batch that stops before listing its days loses nothing.
+``derived``
+    Identity conflicts and port calls in one table, replaced vessel by vessel:
+    a batch recomputes those of its vessels from all their stored positions,
+    so a call that stops qualifying vanishes. The completeness flag of every
+    call is re-derived from the current data window when the table is read.
+
+``days`` and ``derived`` are change tables (``streaming.changes``): ``compact``
+folds the changes of past batches into one current version of each.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from berthline.functions.numeric import add_seconds
 from berthline.operators.calls import CALL_COLUMNS
@@ -40,45 +34,18 @@ from berthline.params import DEFAULT_RULES, Rules
 from berthline.plans.model import PortCallModel, landed_rows
 from berthline.session import shared_dir
 from berthline.sources.feed import FEED_SCHEMA
+from berthline.streaming.changes import ChangeTable
 from berthline.streaming.source import drain, feed_stream
 
 CONFLICT_COLUMNS = ["mmsi", "conflict_date", "impossible_jumps"]
 ALL_TABLES = ("positions", "conflicts", "calls")
-
-
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path``, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
-def _write_batch(df: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Replace partition ``batch=batch_id`` of the log at ``path``."""
-    (
-        df.withColumn("batch", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "zstd")
-        .partitionBy("batch", *partitions)
-        .parquet(path)
-    )
-
-
-def _before(df: DataFrame | None, batch_id: int, inclusive: bool = False) -> DataFrame | None:
-    """Rows of a batch log written by earlier batches (or this one too)."""
-    if df is None:
-        return None
-    return df.where(F.col("batch") <= batch_id if inclusive else F.col("batch") < batch_id)
-
-
-def latest_per_vessel(log: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of ``log`` from the last batch that touched each vessel."""
-    last = touched.groupBy("mmsi").agg(F.max("batch").alias("batch"))
-    return log.join(last, ["mmsi", "batch"], "inner")
+CALLS_SCHEMA = (
+    "port_call_id string, mmsi bigint, imo string, vessel_name string, vessel_group string, "
+    "length_m double, port_code string, port_name string, entered_at timestamp_ntz, "
+    "first_at_rest_at timestamp_ntz, last_at_rest_at timestamp_ntz, exited_at timestamp_ntz, "
+    "time_in_port_hours double, at_rest_hours double, approach_minutes double, "
+    "is_complete boolean, position_count bigint"
+)
 
 
 class StreamedTables:
@@ -90,106 +57,82 @@ class StreamedTables:
         self.root = root
         self.ports = ports
         self.rules = rules
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        days = "observed_day date, folder string, data_start timestamp_ntz, data_end timestamp_ntz"
+        self.days = ChangeTable(spark, f"{root}/days", days, ["observed_day"])
+        derived = f"kind string, {CALLS_SCHEMA}, conflict_date date, impossible_jumps bigint"
+        self._derived = ChangeTable(spark, f"{root}/derived", derived, ["mmsi"])
 
     # Reading the current state.
 
-    def positions(self) -> DataFrame:
-        stored = self._stored_positions()
-        if stored is None:
-            return self.spark.createDataFrame([], clean_positions_schema(self.spark))
-        return stored.select(*POSITION_COLUMNS)
-
-    def _stored_positions(self, before: int | None = None) -> DataFrame | None:
-        """The last complete version of every day, of batches earlier than ``before`` if given."""
-        versions = _read(self.spark, self.path("versions"))
-        if versions is None:
-            return None
-        if before is not None:
-            versions = _before(versions, before)
-        last = versions.groupBy("observed_day").agg(F.max("batch").alias("batch"))
-        return _read(self.spark, self.path("positions")).join(F.broadcast(last), ["batch", "observed_day"])
-
-    def window(self, upto: int | None = None) -> DataFrame:
-        log = _read(self.spark, self.path("window"))
-        if upto is not None:
-            log = _before(log, upto, inclusive=True)
-        return log.agg(F.min("data_start").alias("data_start"), F.max("data_end").alias("data_end"))
+    def positions(self, days: list[dt.date] | None = None) -> DataFrame:
+        """The cleaned positions, of the given report days only if any are given."""
+        listed = self.days.current()
+        if days is not None:
+            listed = listed.where(F.col("observed_day").isin(days))
+        paths = [f"{self.root}/positions/{r.folder}/observed_day={r.observed_day}" for r in listed.collect()]
+        schema = clean_positions(self.spark.createDataFrame([], FEED_SCHEMA)).schema
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def window(self) -> DataFrame:
+        """The first and last report time of all positions."""
+        return self.days.current().agg(F.min("data_start").alias("data_start"), F.max("data_end").alias("data_end"))
+
+    def derived(self) -> DataFrame:
+        """Port calls (kind ``call``) and identity conflicts (kind ``conflict``) in one table."""
+        window, gap = self.window(), self.rules.visit_gap_seconds
+        at_start = F.col("entered_at") <= add_seconds(window.select("data_start").scalar(), gap)
+        at_end = F.col("exited_at") >= add_seconds(window.select("data_end").scalar(), -gap)
+        return self._derived.current().withColumn("is_complete", F.when(F.col("kind") == "call", ~(at_start | at_end)))
 
     def conflicts(self) -> DataFrame:
-        log = _read(self.spark, self.path("conflicts"))
-        touched = _read(self.spark, self.path("touched"))
-        if touched is None:
-            return self.spark.createDataFrame([], "mmsi bigint, conflict_date date, impossible_jumps bigint")
-        if log is None:
-            return self.spark.createDataFrame([], "mmsi bigint, conflict_date date, impossible_jumps bigint")
-        return latest_per_vessel(log, touched).select(*CONFLICT_COLUMNS)
+        return self._derived.current().where("kind = 'conflict'").select(*CONFLICT_COLUMNS)
 
     def calls(self) -> DataFrame:
-        log = _read(self.spark, self.path("calls"))
-        touched = _read(self.spark, self.path("touched"))
-        if log is None or touched is None:
-            return self.spark.createDataFrame([], calls_schema())
-        window = self.window()
-        gap = self.rules.visit_gap_seconds
-        start = window.select("data_start").scalar()
-        end = window.select("data_end").scalar()
-        complete = ~((F.col("entered_at") <= add_seconds(start, gap)) | (F.col("exited_at") >= add_seconds(end, -gap)))
-        return latest_per_vessel(log, touched).withColumn("is_complete", complete).select(*CALL_COLUMNS)
+        return self.derived().where("kind = 'call'").select(*CALL_COLUMNS)
 
     # Applying one micro-batch.
 
     def apply(self, feed_rows: DataFrame, batch_id: int, tables: tuple[str, ...] = ALL_TABLES) -> None:
         """Fold one micro-batch of raw feed rows into the stored tables."""
-        spark = self.spark
         new = clean_positions(landed_rows(feed_rows, self.ports, self.rules), self.rules)
         new = new.withColumn("observed_day", F.to_date("observed_at")).checkpoint()
         days = [r[0] for r in new.select("observed_day").distinct().collect()]
         if not days:
             return
         self._upsert_positions(new, days, batch_id)
-        window = new.agg(F.min("observed_at").alias("data_start"), F.max("observed_at").alias("data_end"))
-        _write_batch(window, self.path("window"), batch_id)
         if not {"conflicts", "calls"} & set(tables):
             return
 
         touched = new.select("mmsi").distinct()
-        _write_batch(touched, self.path("touched"), batch_id)
-        touched = spark.read.parquet(self.path("touched")).where(F.col("batch") == batch_id).select("mmsi")
         affected = self.positions().join(touched, "mmsi", "left_semi")
-        model = PortCallModel.from_positions(affected, self.ports, self.window(upto=batch_id), self.rules)
-        _write_batch(model.conflicts.select(*CONFLICT_COLUMNS), self.path("conflicts"), batch_id)
+        model = PortCallModel.from_positions(affected, self.ports, self.window(), self.rules)
+        rows = model.conflicts.select(F.lit("conflict").alias("kind"), *CONFLICT_COLUMNS)
         if "calls" in tables:
-            _write_batch(model.calls.select(*CALL_COLUMNS), self.path("calls"), batch_id)
-
-    def _upsert_positions(self, new: DataFrame, days: list, batch_id: int) -> None:
-        """Write the touched report days anew with the best copy of every key, then list them as complete."""
-        stored = self._stored_positions(before=batch_id)
-        rows = new.select(*POSITION_COLUMNS)
-        if stored is not None:
-            rows = stored.where(F.col("observed_day").isin(days)).select(*POSITION_COLUMNS).unionByName(rows)
+            calls = model.calls.select(F.lit("call").alias("kind"), *CALL_COLUMNS)
+            rows = calls.unionByName(rows, allowMissingColumns=True)
+        else:
+            rows = self._derived.none.unionByName(rows, allowMissingColumns=True)
+        self._derived.write(rows, touched, batch_id)
+
+    def _upsert_positions(self, new: DataFrame, days: list[dt.date], batch_id: int) -> None:
+        """Write the touched report days anew with the best copy of every key, then list their folder."""
+        rows = self.positions(days).unionByName(new.select(*POSITION_COLUMNS))
         merged = dedup_pings(rows).withColumn("observed_day", F.to_date("observed_at"))
-        _write_batch(merged, self.path("positions"), batch_id, "observed_day")
-        written = self.spark.createDataFrame([(d,) for d in days], "observed_day date")
-        _write_batch(written, self.path("versions"), batch_id)
-
-
-def clean_positions_schema(spark: SparkSession):
-    """Schema of the cleaned positions, for an empty table."""
-    return clean_positions(spark.createDataFrame([], FEED_SCHEMA)).schema
+        name = uuid.uuid4().hex
+        merged.write.option("compression", "zstd").partitionBy("observed_day").parquet(f"{self.root}/positions/{name}")
+        written = self.spark.read.parquet(f"{self.root}/positions/{name}").groupBy("observed_day")
+        span = F.min("observed_at").alias("data_start"), F.max("observed_at").alias("data_end")
+        listed = written.agg(F.lit(name).alias("folder"), *span)
+        self.days.write(listed, listed, batch_id)
 
+    def compact(self, before: int | None = None) -> None:
+        """Fold the changes of past batches into current tables, of those earlier than ``before`` if given.
 
-def calls_schema() -> str:
-    """Schema of the port calls, for an empty table."""
-    return (
-        "port_call_id string, mmsi bigint, imo string, vessel_name string, vessel_group string, "
-        "length_m double, port_code string, port_name string, entered_at timestamp_ntz, "
-        "first_at_rest_at timestamp_ntz, last_at_rest_at timestamp_ntz, exited_at timestamp_ntz, "
-        "time_in_port_hours double, at_rest_hours double, approach_minutes double, "
-        "is_complete boolean, position_count bigint"
-    )
+        Call it between runs of the stream, or with the number of the batch at
+        hand. Compacting again, or after a stop in the middle, changes no row.
+        """
+        self.days.fold(before)
+        self._derived.fold(before)
 
 
 def stream_tables(
@@ -201,11 +144,19 @@ def stream_tables(
     tables: tuple[str, ...] = ALL_TABLES,
     files_per_trigger: int = 1,
     rules: Rules = DEFAULT_RULES,
+    compact_every: int = 50,
 ) -> StreamedTables:
-    """Fold newly arrived feed files into the tables under ``root``; return them."""
+    """Fold newly arrived feed files into the tables under ``root``; return them.
+
+    Before every ``compact_every``-th batch, the changes of the earlier ones
+    are folded together.
+    """
     state = StreamedTables(spark, root, ports, rules)
-    writer = feed_stream(spark, source, files_per_trigger).writeStream.foreachBatch(
-        lambda batch, batch_id: state.apply(batch, batch_id, tables)
-    )
-    drain(writer, checkpoint)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % compact_every == 0:
+            state.compact(before=batch_id)
+        state.apply(batch, batch_id, tables)
+
+    drain(feed_stream(spark, source, files_per_trigger).writeStream.foreachBatch(apply), checkpoint)
     return state
