@@ -161,3 +161,49 @@ def sessionize(
         seconds_between(t, next_t).alias("seconds_to_next"),
         (F.col("_offset") + F.col("_head_start") + F.col("_local_run")).cast("long").alias("visit_seq"),
     )
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], time_col: str, sums: Sequence[str], bucket_seconds: int) -> DataFrame:
+    """Replace each of ``sums`` by its total over the key's rows up to each row.
+
+    Times must be unique within a key.
+    """
+    part = [*keys, BUCKET]
+    bucketed = df.withColumn(BUCKET, epoch_bucket(F.col(time_col), bucket_seconds))
+    upto = Window.partitionBy(*part).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = bucketed.select("*", *(F.sum(c).over(upto).alias(f"_local{j}") for j, c in enumerate(sums)))
+    whole = bucketed.groupBy(*part).agg(*(F.sum(c).alias(f"_whole{j}") for j, c in enumerate(sums)))
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = whole.select(*part, *(F.coalesce(F.sum(f"_whole{j}").over(earlier), F.lit(0)).alias(f"_before{j}") for j in range(len(sums))))
+    totals = {c: F.col(f"_local{j}") + F.col(f"_before{j}") for j, c in enumerate(sums)}
+    return local.join(before, part).select(*(totals[c].alias(c) if c in totals else F.col(c) for c in df.columns))
+
+
+def last_before(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_time: str,
+    right_time: str,
+    values: Sequence[str],
+    bucket_seconds: int,
+) -> DataFrame:
+    """As-of join: each row of ``left`` with ``values`` of the key's last row of ``right`` at or before it.
+
+    The values are NULL where the key has no such row. Of several rows of one
+    time, the greatest by ``values`` counts. A bucket without rows of ``right``
+    takes the last one of the buckets before it, however long ago.
+    """
+    part = [*keys, BUCKET]
+    found = F.struct(F.col(right_time).alias("_at"), *values)
+    asked = left.select(*keys, F.col(left_time).alias("_t"), F.lit(1).alias("_side"), F.struct(*left.columns).alias("_left"))
+    known = right.select(*keys, F.col(right_time).alias("_t"), F.lit(0).alias("_side"), found.alias("_found"))
+    rows = asked.unionByName(known, allowMissingColumns=True).withColumn(BUCKET, epoch_bucket(F.col("_t"), bucket_seconds))
+
+    upto = Window.partitionBy(*part).orderBy("_t", "_side", "_found").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumn("_local", F.last("_found", ignorenulls=True).over(upto)).where(F.col("_side") == 1)
+    earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    tails = rows.groupBy(*part).agg(F.max("_found").alias("_tail"))
+    carried = tails.select(*part, F.last("_tail", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = local.join(carried, part).withColumn("_found", F.coalesce("_local", "_carried"))
+    return joined.select("_left.*", *(F.col("_found")[v].alias(v) for v in values))

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from berthline.operators import outages, overlaps, profiling, quality, traffic
+from berthline.operators import crowding, nearest, outages, overlaps, profiling, quality, traffic
 from berthline.operators.calls import CALL_COLUMNS, port_call_summary as summarize_calls
+from berthline.operators.cleaning import valid_coordinates
 from berthline.operators.spatial import match_ports, port_boxes as boxes_of
 from berthline.operators.tracks import vessel_day_jumps as day_jumps
 from berthline.plans import checks
@@ -180,6 +181,25 @@ def port_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.port_occupancy(port_calls(spark, data_dir))
 
 
+def arrival_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Other ships in port, waiting outside or moving when each port call began."""
+    m = model(spark, data_dir)
+    return crowding.arrival_queue(m.calls, m.positions, m.ports, m.rules)
+
+
+def rolling_port_ships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships and reports of the last 24 hours at each report in a port."""
+    counts = crowding.rolling_ships(model(spark, data_dir).port_positions)
+    return counts.withColumnsRenamed({"ships": "ships_24h", "positions": "positions_24h"})
+
+
+def nearest_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three ports nearest to each reported position, offshore ones too."""
+    key = ["mmsi", "base_date_time", "lat", "lon"]
+    rows = decode_feed_points(spark, data_dir).select(*key).dropna(subset=["mmsi", "base_date_time"])
+    return nearest.nearest_ports(valid_coordinates(rows).distinct(), ports(spark, data_dir))
+
+
 def geofence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned position, of any type, matched to the port circles holding it."""
     m = model(spark, data_dir)
