@@ -68,6 +68,38 @@ class Pairs:
         return found.reshape(shape)
 
 
+def merge_rows(ids: np.ndarray, pairs: Pairs, made: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Merge every row of ``ids``, which ends in -1 where it is shorter, until no pair is left.
+
+    A pair becomes its rank, or the entry of ``made`` at its rank. Gives
+    (numbers of rows, their ids with equal counts) for some rows at a time.
+    """
+    low, number = pairs.find(ids[:, :-1], ids[:, 1:]), np.arange(len(ids))
+    while len(number):
+        row = np.arange(len(number))
+        at = low.argmin(axis=1) if low.shape[1] else None
+        done = low[row, at] == NONE if low.shape[1] else np.ones(len(row), dtype=bool)
+        if done.any():
+            counts = (ids[done] >= 0).sum(axis=1)
+            for count in np.unique(counts):
+                yield number[done][counts == count], ids[done][counts == count, :count]
+            ids, low, number = ids[~done], low[~done], number[~done]
+            if not len(number):
+                return
+            at, row = at[~done], np.arange(len(number))
+        ids[row, at] = low[row, at] if made is None else made[low[row, at]]
+        keep = np.ones(ids.shape, dtype=bool)
+        keep[row, at + 1] = False
+        ids = ids[keep].reshape(len(row), -1)
+        keep = np.ones(low.shape, dtype=bool)
+        keep[row, at] = False
+        low = low[keep].reshape(len(row), -1)
+        some = at > 0
+        low[row[some], at[some] - 1] = pairs.find(ids[row[some], at[some] - 1], ids[row[some], at[some]])
+        some = at < low.shape[1]
+        low[row[some], at[some]] = pairs.find(ids[row[some], at[some]], ids[row[some], at[some] + 1])
+
+
 class Vocabulary:
     """Tokens by rank, from lines of a token in base 64 and its rank."""
 
@@ -83,34 +115,10 @@ class Vocabulary:
     def merge_rows(self, words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The ids of ``words``, as (numbers of words, their ids with equal counts) for some words at a time."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
-        width = int(sizes.max())
-        inside = np.arange(width) < sizes[:, None]
+        inside = np.arange(int(sizes.max())) < sizes[:, None]
         ids = np.full(inside.shape, -1, dtype=np.int64)
         ids[inside] = self.bytes[np.frombuffer(b"".join(words), dtype=np.uint8)]
-        low, number = self.pairs.find(ids[:, :-1], ids[:, 1:]), np.arange(len(words))
-        while len(number):
-            row = np.arange(len(number))
-            at = low.argmin(axis=1) if low.shape[1] else None
-            done = low[row, at] == NONE if low.shape[1] else np.ones(len(row), dtype=bool)
-            if done.any():
-                counts = (ids[done] >= 0).sum(axis=1)
-                for count in np.unique(counts):
-                    yield number[done][counts == count], ids[done][counts == count, :count]
-                ids, low, number = ids[~done], low[~done], number[~done]
-                if not len(number):
-                    return
-                at, row = at[~done], np.arange(len(number))
-            ids[row, at] = low[row, at]
-            keep = np.ones(ids.shape, dtype=bool)
-            keep[row, at + 1] = False
-            ids = ids[keep].reshape(len(row), -1)
-            keep = np.ones(low.shape, dtype=bool)
-            keep[row, at] = False
-            low = low[keep].reshape(len(row), -1)
-            some = at > 0
-            low[row[some], at[some] - 1] = self.pairs.find(ids[row[some], at[some] - 1], ids[row[some], at[some]])
-            some = at < low.shape[1]
-            low[row[some], at[some]] = self.pairs.find(ids[row[some], at[some]], ids[row[some], at[some] + 1])
+        return merge_rows(ids, self.pairs)
 
     def merge_long(self, word: bytes) -> list[int]:
         """The ids of one long word: the same merges, taken from a heap of pairs."""

@@ -28,6 +28,8 @@ SIMILARITY = 80
 #: Two sets of similarity 0.8 miss all 32 bands of 5 values with a probability of 3e-6, those of 0.85 with 7e-9.
 BANDS = 32
 ROWS = 5
+#: Text bytes handled at once; one longer document is taken alone.
+CHUNK_BYTES = 250_000
 #: Shingles of a group that one block may hold.
 BLOCK = 1_000_000
 
@@ -35,10 +37,10 @@ BLOCK = 1_000_000
 def _signatures(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column("text")):
+            for texts in chunks(batch.column("text"), CHUNK_BYTES):
                 hashes, bounds = shingle_sets(texts, shingle)
                 sizes = np.diff(bounds)
-                sums = np.concatenate([[0], np.cumsum(mix(hashes), dtype=np.uint64)]).astype(np.uint64)
+                sums = np.append(np.uint64(0), np.cumsum(mix(hashes), dtype=np.uint64))
                 keys = np.zeros((len(texts), BANDS), dtype=np.uint64)
                 keys[sizes > 0] = minmax_bands(hashes, bounds, BANDS, ROWS)
                 yield pa.RecordBatch.from_arrays(
@@ -57,7 +59,7 @@ def _signatures(shingle: int):
 def _sets(shingle: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column("text")):
+            for texts in chunks(batch.column("text"), CHUNK_BYTES):
                 hashes, bounds = shingle_sets(texts, shingle)
                 sets = [hashes[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column("id").slice(texts.first, len(texts)), pa.array(sets, pa.binary())], ["id", "hashes"])

@@ -8,17 +8,20 @@ by its rank.
 
 from __future__ import annotations
 
+import json
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from berthline.llm.byte_pairs import LONG, Pairs, merge_rows
 from berthline.llm.rolling import CODES, SPACE, Rolling, Texts, Words, chunks
 from berthline.llm.rows import saved
 
@@ -34,6 +37,8 @@ TOGETHER = 4_000
 #: Text bytes tokenized at once; one longer document is taken alone.
 CHUNK_BYTES = 250_000
 
+ALPHABET = np.zeros(256, dtype=bool)
+ALPHABET[65:91] = ALPHABET[97:123] = True
 LETTER = np.zeros(256, dtype=bool)
 LETTER[48:58] = LETTER[65:91] = LETTER[97:123] = True
 #: Symbols that always part from a letter beside them; not those of contractions and special tokens.
@@ -55,18 +60,74 @@ def _units(texts: Texts) -> Words:
     return Words(starts, stops[np.searchsorted(stops, starts, side="right")], np.searchsorted(starts, texts.offsets))
 
 
-class Encoder:
-    """Token ids of whole chunks of texts; each distinct word is encoded once."""
+class Tokenizer:
+    """A lower-casing BPE tokenizer with word ends; words of a-z are merged here, many at once."""
+
+    def __init__(self, content: str):
+        from tokenizers import Tokenizer as Library
+
+        self.library = Library.from_str(content)
+        config = json.loads(content)
+        model, end = config["model"], config["model"].get("end_of_word_suffix")
+        if not end or '"Lowercase"' not in json.dumps(config["normalizer"]):
+            raise ValueError("the tokenizer must lower-case words and mark their ends")
+        ids = model["vocab"]
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.pairs = Pairs({(ids[a], ids[b]): rank for rank, (a, b) in reversed(list(enumerate(merges)))})
+        self.made = np.array([ids[a + b] for a, b in merges], dtype=np.int64)
+        self.letters, self.last = np.zeros((2, 256), dtype=np.int64)
+        for code in range(97, 123):
+            self.letters[[code, code - 32]], self.last[[code, code - 32]] = ids[chr(code)], ids[chr(code) + end]
+
+    def words(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``data[starts[i]:ends[i]]``, one after the other, and how many each has."""
+        sizes, others = ends - starts, np.concatenate([[0], np.cumsum(~ALPHABET[data])])
+        plain = (others[ends] == others[starts]) & (sizes <= LONG)
+        found = []
+        groups = np.where(plain, np.frexp(sizes - 0.5)[1], -1)
+        for group in np.unique(groups[plain]):
+            own = np.flatnonzero(groups == group)
+            inside = np.arange(int(sizes[own].max()))
+            at = np.minimum(starts[own, None] + inside, len(data) - 1)
+            ids = np.where(inside < sizes[own, None], self.letters[data[at]], -1)
+            ids[np.arange(len(own)), sizes[own] - 1] = self.last[data[ends[own] - 1]]
+            found += [(own[rows], merged) for rows, merged in merge_rows(ids, self.pairs, self.made)]
+        rest, text, others_ids = np.flatnonzero(~plain), data.tobytes(), []
+        for i in range(0, len(rest), TOGETHER):
+            some = rest[i : i + TOGETHER]
+            spans = [text[a:b].decode() for a, b in zip(starts[some].tolist(), ends[some].tolist())]
+            others_ids += [word.ids for word in self.library.encode_batch_fast(spans, add_special_tokens=False)]
+        counts = np.zeros(len(starts), dtype=np.int64)
+        counts[rest] = np.fromiter(map(len, others_ids), np.int64, len(rest))
+        for own, ids in found:
+            counts[own] = ids.shape[1]
+        begins, flat = np.cumsum(counts) - counts, np.zeros(counts.sum(), dtype=np.uint32)
+        for own, ids in found:
+            flat[begins[own, None] + np.arange(ids.shape[1])] = ids
+        flat[np.repeat(~plain, counts)] = np.fromiter(chain.from_iterable(others_ids), np.uint32)
+        return flat, counts
+
 
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=2)
+def tokenizer_of(content: str) -> Tokenizer:
+    """The tokenizer of a file's content, made once for all tasks of a worker."""
+    return Tokenizer(content)
 
-        self.tokenizer = Tokenizer.from_str(tokenizer)
+
+class Encoder:
+    """Token ids of whole chunks of texts; each distinct word is encoded once while it is remembered."""
+
+    def __init__(self, content: str):
+        self.tokenizer = tokenizer_of(content)
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = array("I"), array("q", [0])
+        self.known, self.places = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        self.ids, self.ends = np.zeros(0, dtype=np.uint32), np.zeros(1, dtype=np.int64)
+
+    def _missing(self, hashes: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+        return np.flatnonzero(self.known[at] != hashes) if len(self.known) else np.arange(len(hashes))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents, each with its end, and where each document's begin."""
@@ -74,26 +135,22 @@ class Encoder:
             self.forget()
         units = _units(texts)
         hashes, first, inverse = np.unique(Rolling(CODES[texts.data]).spans(units.starts, units.ends), return_index=True, return_inverse=True)
-        new = np.array([i for i, h in enumerate(hashes.tolist()) if h not in self.known], dtype=np.int64)
-        data = texts.data.tobytes()
-        for at in range(0, len(new), TOGETHER):
-            some = new[at : at + TOGETHER]
-            spans = zip(units.starts[first[some]].tolist(), units.ends[first[some]].tolist())
-            encoded = self.tokenizer.encode_batch_fast([data[a:b].decode() for a, b in spans], add_special_tokens=False)
-            for i, word in zip(hashes[some].tolist(), encoded):
-                self.known[i] = len(self.ends) - 1
-                self.ids.extend(word.ids)
-                self.ends.append(len(self.ids))
-        places = np.array([self.known[h] for h in hashes.tolist()], dtype=np.int64)[inverse]
-        ends = np.array(self.ends)
-        starts, counts = ends[places], ends[places + 1] - ends[places]
+        new = self._missing(hashes)
+        if len(new):
+            ids, counts = self.tokenizer.words(texts.data, units.starts[first[new]], units.ends[first[new]])
+            where = np.searchsorted(self.known, hashes[new])
+            self.places = np.insert(self.places, where, len(self.known) + np.arange(len(new)))
+            self.known = np.insert(self.known, where, hashes[new])
+            self.ids, self.ends = np.concatenate([self.ids, ids]), np.concatenate([self.ends, self.ends[-1] + np.cumsum(counts)])
+        places = self.places[np.searchsorted(self.known, hashes)][inverse]
+        starts, counts = self.ends[places], self.ends[places + 1] - self.ends[places]
         total = np.concatenate([[0], np.cumsum(counts)])
         at = np.repeat(starts - total[:-1], counts) + np.arange(total[-1])
         bounds = total[units.bounds] + np.arange(len(texts) + 1)
         ids = np.full(bounds[-1], END, dtype=np.uint32)
         own = np.ones(len(ids), dtype=bool)
         own[bounds[1:] - 1] = False
-        ids[own] = np.array(self.ids, dtype=np.uint32)[at]
+        ids[own] = self.ids[at]
         return ids, bounds
 
 

@@ -32,6 +32,10 @@ BLOCK = 512
 #: The slot of a token equal to the one before it, whatever the token.
 AGAIN = 0
 
+#: Text bytes split into tokens at once, and tokens whose neighbours are added up at once.
+CHUNK_BYTES = 250_000
+TOGETHER = 400_000
+
 KIND = np.full(256, 1, dtype=np.int8)
 KIND[33:48] = KIND[58:65] = KIND[91:97] = KIND[123:127] = 2
 KIND[SPACE] = 0
@@ -61,23 +65,35 @@ def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
     return (draws % np.uint64(WIDTH)).astype(np.int64), 1.0 - 2.0 * ((draws >> np.uint64(40)) & np.uint64(1)).astype(np.float64)
 
 
+def _slot_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The slots of some ``TOGETHER`` tokens at a time, with ``REACH`` times -1 after each document."""
+    runs, size = [], 0
+    for batch in batches:
+        for texts in chunks(batch.column(0), CHUNK_BYTES):
+            slots, bounds = token_slots(texts)
+            runs.append(np.insert(slots, np.repeat(bounds[1:], REACH), -1).astype(np.int16))
+            size += len(slots)
+            if size >= TOGETHER:
+                yield np.concatenate(runs)
+                runs, size = [], 0
+    if runs:
+        yield np.concatenate(runs)
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sums of one partition: a row of ``BLOCK`` slots' vectors and token counts each."""
     places, signs = _index_vectors()
     sums = np.zeros((SLOTS, WIDTH + 1))
-    for batch in batches:
-        for texts in chunks(batch.column(0), 2_000_000):
-            slots, bounds = token_slots(texts)
-            document = np.repeat(np.arange(len(texts)), np.diff(bounds))
-            sums[:, WIDTH] += np.bincount(slots, minlength=SLOTS)
-            for step in range(REACH + 1):
-                first, second = slots[: len(slots) - step], slots[step:]
-                same = document[: len(document) - step] == document[step:]
-                first, second = first[same], second[same]
-                for token, other in ((first, second), (second, first))[: 1 + (step > 0)]:
-                    for i in range(SIGNS):
-                        added = np.bincount(token * WIDTH + places[other, i], signs[other, i], SLOTS * WIDTH)
-                        sums[:, :WIDTH] += added.reshape(SLOTS, WIDTH)
+    for slots in _slot_runs(batches):
+        sums[:, WIDTH] += np.bincount(slots[slots >= 0], minlength=SLOTS)
+        for step in range(REACH + 1):
+            first, second = slots[: len(slots) - step], slots[step:]
+            same = (first >= 0) & (second >= 0)
+            first, second = first[same], second[same]
+            for token, other in ((first, second), (second, first))[: 1 + (step > 0)]:
+                for i in range(SIGNS):
+                    added = np.bincount(token * np.int32(WIDTH) + places[other, i], signs[other, i], SLOTS * WIDTH)
+                    sums[:, :WIDTH] += added.reshape(SLOTS, WIDTH)
     blocks = sums.astype(np.float32).reshape(-1, BLOCK * (WIDTH + 1))
     yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([b.tobytes() for b in blocks], pa.binary())], ["block", "sums"])
 
@@ -169,7 +185,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Qua
 
     def inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in chunks(batch.column(0)):
+            for texts in chunks(batch.column(0), CHUNK_BYTES):
                 rows = [row.tobytes() for row in pooled(texts, vectors)]
                 yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column(1).slice(texts.first, len(texts))], ["inputs", "label"])
 
@@ -187,7 +203,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [model.probabilities(pooled(texts, model.vectors)) for texts in chunks(batch.column("text"))]
+            parts = [model.probabilities(pooled(texts, model.vectors)) for texts in chunks(batch.column("text"), CHUNK_BYTES)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(parts or [[]]), pa.float64())], [*batch.schema.names, "quality_score"])
 
     rows = packed(docs)

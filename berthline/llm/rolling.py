@@ -57,17 +57,22 @@ def chunks(column: pa.Array | pa.ChunkedArray, most: int = CHUNK_BYTES) -> Itera
         at = end
 
 
+#: Powers that a task keeps; those of longer texts are made when needed.
+KEPT = 1 << 20
 _POWERS: dict[int, np.ndarray] = {}
 
 
 def _powers(base: np.uint64, size: int) -> np.ndarray:
-    """The first ``size`` powers of ``base``, from a table that grows to the longest sequence seen."""
+    """The first ``size`` powers of ``base``, from a table that grows up to ``KEPT`` of them."""
     table = _POWERS.get(int(base))
-    if table is None or len(table) < size:
-        steps = np.full(1 << max(16, size.bit_length()), base, dtype=np.uint64)
+    if table is None or len(table) < min(size, KEPT):
+        steps = np.full(min(KEPT, 1 << max(16, size.bit_length())), base, dtype=np.uint64)
         steps[0] = 1
         table = _POWERS[int(base)] = np.cumprod(steps, dtype=np.uint64)
-    return table[:size]
+    if size <= len(table):
+        return table[:size]
+    leaps = np.array([pow(int(base), i, 2**64) for i in range(0, size, len(table))], dtype=np.uint64)
+    return np.multiply.outer(leaps, table).ravel()[:size]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

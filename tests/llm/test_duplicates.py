@@ -2,7 +2,9 @@
 
 from random import Random
 
-from berthline.llm.near_duplicates import near_duplicates
+import pyarrow as pa
+
+from berthline.llm.near_duplicates import _signatures, near_duplicates
 from berthline.llm.passages import drop_repeated_passages
 from berthline.llm.suffixes import drop_repeated_strings
 
@@ -68,6 +70,35 @@ def test_near_duplicates(table):
     assert all(got[i].kept for i in (32, 33, 34, 35, 36, None)) and got[35].n_shingles == 1 and got[33].n_shingles == 0
 
 
+def test_groups_of_near_copies_against_all_pairs(table):
+    """Made-up copies with one to twelve changed words, some of them copies of copies."""
+    random = Random(11)
+    rows = []
+    for i in range(160):
+        words = random.choice(rows)[1].split() if i % 4 and rows else random.choices(WORDS, k=random.randint(3, 90))
+        for _ in range(random.randint(0, 4)):
+            words[random.randrange(len(words))] = random.choice(WORDS)
+        rows.append((i, " ".join(words)))
+    sets = {i: {tuple(w[k : k + 3]) for k in range(max(1, len(w) - 2))} for i, t in rows for w in [t.split()]}
+    component = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = {i: low if c == high else c for i, c in component.items()}
+    got = near_duplicates(table(rows), shingle=3, similarity=85).collect()
+    assert {r.doc_id: (r.component_id, r.n_shingles) for r in got} == {i: (c, len(sets[i])) for i, c in component.items()}
+    assert 1 < len(set(component.values())) < len(rows)
+
+
 def test_empty_table(table):
     none = table([])
     assert drop_repeated_passages(none).count() == drop_repeated_strings(none).count() == near_duplicates(none).count() == 0
+
+
+def test_digests_do_not_depend_on_other_texts():
+    """Copies are found by the digest of their shingles, wherever they lie in a batch."""
+    rows = [t for _, t in texts()]
+    batch = lambda found: pa.RecordBatch.from_arrays([pa.array(range(len(found))), pa.array(found, pa.string())], ["id", "text"])
+    digests = lambda found: [d for b in _signatures(3)(iter([batch(found)])) for d in b.column("digest").to_pylist()]
+    assert digests(rows) == [digests([t])[0] for t in rows]

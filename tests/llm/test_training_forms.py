@@ -10,11 +10,13 @@ from pathlib import Path
 import numpy as np
 import pytest
 import tiktoken
+from tokenizers import Tokenizer
 
 from berthline.llm import boundaries, queries
 from berthline.llm.boundaries import PositionSet, fill_in_middle
 from berthline.llm.byte_pairs import LONG, PATTERN, Encoder, decode_ids, encode_texts
 from berthline.llm.importance import draw_like_target, plane_sums
+from berthline.llm.packing import pack_documents
 
 #: Texts made up for the tests: empty, null, blank, marks, signs of several bytes, repeated rows and long ones.
 TEXTS = [None, "", " ", "\n \t", "a", " a", "a ", "one two  three\n", "un café, s'il vous plaît", "好的 再见。", "x<S>y", "<P", "😀 😀 😀", "it's 42 'll"]
@@ -136,3 +138,14 @@ def test_empty_tables(spark, table, ranks):
     assert not decode_ids(encode_texts(none, ranks), ranks).count()
     assert not fill_in_middle(none).count()
     assert not draw_like_target(none, none).count()
+
+
+def test_packed_ids_are_those_of_whole_texts(spark, table):
+    content = queries.tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_str(content)
+    docs = list(enumerate([*TEXTS, "Don't STOP, I'll see: x" * 9, "A" * 700, "snake_case <|endoftext|> 3.14"]))
+    pieces = {}
+    for row in sorted(pack_documents(table(docs), content).collect(), key=lambda r: r.piece):
+        assert row.start == len(pieces.setdefault(row.doc_id, [])) and row.length == len(row.ids) <= 4096
+        pieces[row.doc_id] += row.ids
+    assert pieces == {i: [*library.encode(text or "", add_special_tokens=False).ids, 1] for i, text in docs}
