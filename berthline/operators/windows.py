@@ -163,19 +163,22 @@ def sessionize(
     )
 
 
-def running_totals(df: DataFrame, keys: Sequence[str], time_col: str, sums: Sequence[str], bucket_seconds: int) -> DataFrame:
-    """Replace each of ``sums`` by its total over the key's rows up to each row.
+def running_totals(
+    df: DataFrame, keys: Sequence[str], time_col: str, columns: Sequence[str], bucket_seconds: int, least: bool = False
+) -> DataFrame:
+    """Replace each of ``columns`` by its sum over the key's rows up to each row, or by its ``least`` value.
 
     Times must be unique within a key.
     """
     part = [*keys, BUCKET]
+    how, both = (F.min, F.least) if least else (F.sum, lambda a, b: a + F.coalesce(b, F.lit(0)))
     bucketed = df.withColumn(BUCKET, epoch_bucket(F.col(time_col), bucket_seconds))
     upto = Window.partitionBy(*part).orderBy(time_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = bucketed.select("*", *(F.sum(c).over(upto).alias(f"_local{j}") for j, c in enumerate(sums)))
-    whole = bucketed.groupBy(*part).agg(*(F.sum(c).alias(f"_whole{j}") for j, c in enumerate(sums)))
+    local = bucketed.select("*", *(how(c).over(upto).alias(f"_local{j}") for j, c in enumerate(columns)))
+    whole = bucketed.groupBy(*part).agg(*(how(c).alias(f"_whole{j}") for j, c in enumerate(columns)))
     earlier = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    before = whole.select(*part, *(F.coalesce(F.sum(f"_whole{j}").over(earlier), F.lit(0)).alias(f"_before{j}") for j in range(len(sums))))
-    totals = {c: F.col(f"_local{j}") + F.col(f"_before{j}") for j, c in enumerate(sums)}
+    before = whole.select(*part, *(how(f"_whole{j}").over(earlier).alias(f"_before{j}") for j in range(len(columns))))
+    totals = {c: both(F.col(f"_local{j}"), F.col(f"_before{j}")) for j, c in enumerate(columns)}
     return local.join(before, part).select(*(totals[c].alias(c) if c in totals else F.col(c) for c in df.columns))
 
 

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from berthline.functions.sql import PORT_DISTANCE_PROFILE, register_functions
 from berthline.operators import crowding, nearest, outages, overlaps, profiling, quality, traffic
 from berthline.operators.calls import CALL_COLUMNS, port_call_summary as summarize_calls
 from berthline.operators.cleaning import valid_coordinates
 from berthline.operators.spatial import match_ports, port_boxes as boxes_of
 from berthline.operators.tracks import vessel_day_jumps as day_jumps
+from berthline.params import DEFAULT_RULES
 from berthline.plans import checks
 from berthline.plans.build import SavedTables, build_tables
 from berthline.plans.model import PortCallModel, landed_rows
@@ -181,6 +183,19 @@ def port_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.port_occupancy(port_calls(spark, data_dir))
 
 
+def cargo_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ports that cargo landed by each port call can reach within ten days."""
+    calls = port_calls(spark, data_dir).checkpoint()
+    return traffic.cargo_reach(calls, traffic.voyages(calls))
+
+
+def port_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports by whole kilometres from each port's centre, in one SQL statement over the registered functions."""
+    register_functions(spark, ports(spark, data_dir))
+    feed(spark, data_dir).createOrReplaceTempView("ais_feed")
+    return spark.sql(PORT_DISTANCE_PROFILE.format(feed="ais_feed", buffer=DEFAULT_RULES.ingest_buffer_km))
+
+
 def arrival_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other ships in port, waiting outside or moving when each port call began."""
     m = model(spark, data_dir)
@@ -367,13 +382,14 @@ def invalid_coordinate_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw reports of cargo vessels inside the default area."""
-    return profiling.area_traffic(decoded_feed(feed(spark, data_dir)))
+    """Raw reports of cargo vessels inside the default area; the scan leaves out other types before points are decoded."""
+    cargo = feed(spark, data_dir).where(F.col("vessel_type").between(*profiling.DEFAULT_AREA_TYPES))
+    return profiling.area_traffic(decoded_feed(cargo))
 
 
 def busiest_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five vessels by reports in the default area."""
-    return profiling.busiest_vessels(profiling.area_traffic(decoded_feed(feed(spark, data_dir))))
+    return profiling.busiest_vessels(area_traffic(spark, data_dir))
 
 
 def duplicate_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,12 +404,12 @@ def overspeed_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports and vessels per navigational status in the default area."""
-    return profiling.status_distribution(profiling.area_traffic(decoded_feed(feed(spark, data_dir))))
+    return profiling.status_distribution(area_traffic(spark, data_dir))
 
 
 def moving_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top vessels in the default area that both moved fast and stood still."""
-    return profiling.moving_vessels(profiling.area_traffic(decoded_feed(feed(spark, data_dir))))
+    return profiling.moving_vessels(area_traffic(spark, data_dir))
 
 
 def state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,7 +422,7 @@ def follow_ship(spark: SparkSession, data_dir: str, mmsi: int | None = None) ->
     if mmsi is None:
         busiest = port_calls(spark, data_dir).groupBy("mmsi").count().orderBy(F.desc("count"), "mmsi").first()
         mmsi = busiest and busiest.mmsi
-    return profiling.follow_ship(decoded_feed(feed(spark, data_dir)), mmsi)
+    return profiling.follow_ship(decoded_feed(feed(spark, data_dir).where(F.col("mmsi") == F.lit(mmsi))), mmsi)
 
 
 def gap_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,9 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from berthline.params import DEFAULT_RULES, Rules
 from berthline.plans.model import landed_rows
@@ -34,24 +35,21 @@ def feed_day_span(feed: DataFrame) -> list[dt.date]:
     return [] if first is None else day_range(first, last)
 
 
-def _write_days(rows: DataFrame, root: str) -> None:
+def _write_days(rows: DataFrame, root: str, days: list[dt.date]) -> None:
+    """Replace each of ``days`` by its ``rows``; a day without any is left with an empty file."""
+    written = Observation()
     (
         rows.select(*FEED_COLUMNS)
+        .observe(written, F.collect_set("feed_date").alias("days"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", "zstd")
         .partitionBy("feed_date")
         .parquet(root)
     )
-
-
-def _blank_rows(spark: SparkSession, days: list[dt.date]) -> DataFrame:
-    """One row per day with nothing but the day, so that a day without reports is written too.
-
-    ``read_raw`` leaves these rows out: every landed report has a position.
-    """
-    blanks = spark.createDataFrame([(d,) for d in days], "feed_date date")
-    return blanks.select(*(F.col(f.name) if f.name == "feed_date" else F.lit(None).cast(f.dataType).alias(f.name) for f in FEED_SCHEMA))
+    none = rows.sparkSession.createDataFrame([], StructType([f for f in FEED_SCHEMA if f.name != "feed_date"]))
+    for day in sorted(set(days) - set(written.get["days"] or [])):
+        none.write.mode("overwrite").parquet(f"{root}/feed_date={day}")
 
 
 def landed_counts(spark: SparkSession, root: str, days: list[dt.date]) -> DataFrame:
@@ -75,13 +73,13 @@ def land_days(
 ) -> DataFrame:
     """Land the given feed days in one job and report the rows stored per day.
 
-    All days are swapped in by one commit, those without near-port rows too;
-    days outside ``days`` are not touched.
+    All days with near-port rows are swapped in by one commit, then the others
+    are emptied; days outside ``days`` are not touched.
     """
     if not days:
         return spark.createDataFrame([], "feed_date date, landed_rows bigint")
     landed = landed_rows(feed.where(F.col("feed_date").isin(days)), ports, rules)
-    _write_days(landed.select(*FEED_COLUMNS).unionByName(_blank_rows(spark, days)), root)
+    _write_days(landed, root, days)
     return landed_counts(spark, root, days)
 
 

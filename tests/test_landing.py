@@ -29,6 +29,7 @@ def test_land_rerun_and_empty_day(spark, small_dir):
     # And landing it again restores it; the layer holds exactly the landed rows.
     land_days(spark, feed, ports, root, [day])
     stored = read_raw(spark, root)
+    assert spark.read.parquet(root).count() == stored.count()
     landed = jobs.near_port_pings(spark, small_dir)
     assert stored.exceptAll(landed).count() == 0 and landed.exceptAll(stored).count() == 0
 
