@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthline.functions.sql import PORT_DISTANCE_PROFILE, register_functions
-from berthline.operators import crowding, nearest, outages, overlaps, profiling, quality, traffic
+from berthline.operators import crowding, nearest, outages, outlines, overlaps, profiling, quality, summaries, traffic
 from berthline.operators.calls import CALL_COLUMNS, port_call_summary as summarize_calls
 from berthline.operators.cleaning import valid_coordinates
 from berthline.operators.spatial import match_ports, port_boxes as boxes_of
@@ -189,6 +189,21 @@ def cargo_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.cargo_reach(calls, traffic.voyages(calls))
 
 
+def port_range_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ships and median speed per port for every range of days, from stored daily summaries."""
+    root = fresh_dir(spark, "summaries")
+    summaries.store_summaries(model(spark, data_dir).port_positions, root)
+    return summaries.range_estimates(summaries.read_summaries(spark, root))
+
+
+def port_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each port's outline around cargo ships and tankers at rest, and all traffic inside it."""
+    m = model(spark, data_dir)
+    conflicts = m.conflicts.select("mmsi", F.col("conflict_date").alias("day"))
+    tracks = m.tracks.where(~F.col("is_position_spike") & (F.col("sog_knots") < m.rules.at_rest_knots)).withColumn("day", F.to_date("observed_at"))
+    return outlines.port_outlines(tracks.join(conflicts, ["mmsi", "day"], "left_anti"), m.positions, m.ports, m.rules)
+
+
 def port_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reports by whole kilometres from each port's centre, in one SQL statement over the registered functions."""
     register_functions(spark, ports(spark, data_dir))
