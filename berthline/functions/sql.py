@@ -6,12 +6,15 @@ After ``register_functions``, a session's SQL knows:
     Coordinates of a WKB point, NULL if it is none.
 ``distance_km(lat1, lon1, lat2, lon2)``
     Great-circle distance.
-``ports_near(lat, lon)``
-    A table of the ports whose circle, widened by the buffer, holds the point:
-    ``port_code``, ``distance_km`` and the circle's own ``radius_km``.
+``grid_cell(lat, lon)``
+    The number of the grid cell that holds a point.
+``ports_around(cell)``
+    A table of the ports that can be near a point in the cell: ``port_code``,
+    ``port_lat``, ``port_lon`` and ``radius_km``.
 
 All have SQL bodies that Spark plans with the query around them, so that
-``LATERAL ports_near(lat, lon)`` becomes a join on grid cells.
+``LATERAL ports_around(cell)`` becomes a join on cells, with ``cell`` a column
+made by ``grid_cell`` in a subquery. The exact test is ``distance_km(lat, lon, port_lat, port_lon) <= radius_km``.
 """
 
 from __future__ import annotations
@@ -46,39 +49,42 @@ RETURN {2 * EARTH_RADIUS_KM} * asin(sqrt(pow(sin(radians(lat2 - lat1) / 2), 2)
     + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)))
 """
 
-PORTS_NEAR = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION ports_near(lat DOUBLE, lon DOUBLE)
-RETURNS TABLE(port_code STRING, distance_km DOUBLE, radius_km DOUBLE)
-RETURN SELECT port_code, distance_km(ports_near.lat, ports_near.lon, port_lat, port_lon), radius_km
-    FROM {CELLS_VIEW}
-    WHERE cell_x = pmod(floor(ports_near.lon * {{cells}}) + 180 * {{cells}}, 360 * {{cells}}) - 180 * {{cells}}
-      AND cell_y = floor(ports_near.lat * {{cells}})
+#: Longitudes wrap at the 180th meridian.
+GRID_CELL = """
+CREATE OR REPLACE TEMPORARY FUNCTION grid_cell(lat DOUBLE, lon DOUBLE) RETURNS BIGINT
+RETURN floor(lat * {cells}) * 360 * {cells} + pmod(floor(lon * {cells}) + 180 * {cells}, 360 * {cells})
+"""
+
+#: The one condition is an equality, which Spark turns into a join key.
+PORTS_AROUND = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION ports_around(cell BIGINT)
+RETURNS TABLE(port_code STRING, port_lat DOUBLE, port_lon DOUBLE, radius_km DOUBLE)
+RETURN SELECT port_code, port_lat, port_lon, radius_km FROM {CELLS_VIEW} WHERE grid_cell = ports_around.cell
 """
 
 #: Reports, reports at rest and ships for each whole kilometre from a port's centre.
 PORT_DISTANCE_PROFILE = """
 WITH reports AS (SELECT mmsi, sog, point_lat(geometry) AS lat, point_lon(geometry) AS lon FROM {feed}),
+placed AS (SELECT *, grid_cell(lat, lon) AS cell FROM reports WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
 near AS (
-    SELECT p.port_code, CAST(floor(p.distance_km) AS INT) AS km, r.sog, r.mmsi
-    FROM (SELECT * FROM reports WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180) r, LATERAL ports_near(r.lat, r.lon) p
-    WHERE p.distance_km <= p.radius_km + {buffer}
+    SELECT port_code, mmsi, sog, distance_km(lat, lon, port_lat, port_lon) AS km, radius_km
+    FROM placed, LATERAL ports_around(cell)
 )
-SELECT port_code, km, count(*) AS reports, count_if(sog < 0.5) AS at_rest, count(DISTINCT mmsi) AS ships
-FROM near GROUP BY port_code, km
+SELECT port_code, CAST(floor(km) AS INT) AS km, count(*) AS reports, count_if(sog < 0.5) AS at_rest, count(DISTINCT mmsi) AS ships
+FROM near WHERE km <= radius_km + {buffer}
+GROUP BY port_code, floor(km)
 """
 
 
 def register_functions(spark: SparkSession, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> None:
     """Make the functions known to the session's SQL, for ``ports`` widened by the ingest buffer.
 
-    ``ports_near`` lists candidates of a point's grid cell; compare
-    ``distance_km`` with ``radius_km`` plus any width up to the buffer.
+    Distances may be compared with ``radius_km`` plus any width up to the buffer.
     """
     k = rules.cells_per_degree
     wide = ports.withColumn("radius_km", F.col("radius_km") + F.lit(float(rules.ingest_buffer_km)))
     cells = port_circle_cells(wide, k).select(
-        F.col("_cx").alias("cell_x"),
-        F.col("_cy").alias("cell_y"),
+        (F.col("_cy") * 360 * k + F.pmod(F.col("_cx") + 180 * k, F.lit(360 * k))).alias("grid_cell"),
         "port_code",
         F.col("_port_lat").alias("port_lat"),
         F.col("_port_lon").alias("port_lon"),
@@ -88,4 +94,5 @@ def register_functions(spark: SparkSession, ports: DataFrame, rules: Rules = DEF
     spark.sql(POINT_COORDINATE.format(name="point_lon", start=6))
     spark.sql(POINT_COORDINATE.format(name="point_lat", start=14))
     spark.sql(DISTANCE_KM)
-    spark.sql(PORTS_NEAR.format(cells=k))
+    spark.sql(GRID_CELL.format(cells=k))
+    spark.sql(PORTS_AROUND)

@@ -54,8 +54,10 @@ def test_sql_functions_match_the_library(spark, odd_dir):
 
     jobs.clean_positions(spark, odd_dir).createOrReplaceTempView("positions_of_a_test")
     asked = spark.sql(
-        "SELECT mmsi, observed_at, p.port_code, p.distance_km FROM positions_of_a_test, LATERAL ports_near(lat, lon) p WHERE p.distance_km <= p.radius_km"
+        "SELECT mmsi, observed_at, port_code, distance_km(lat, lon, port_lat, port_lon) AS distance_km "
+        "FROM (SELECT *, grid_cell(lat, lon) AS cell FROM positions_of_a_test), LATERAL ports_around(cell) WHERE distance_km(lat, lon, port_lat, port_lon) <= radius_km"
     )
+    assert "NestedLoop" not in asked._jdf.queryExecution().executedPlan().toString()
     key = lambda rows, km: sorted((r.mmsi, r.observed_at, r.port_code, round(r[km], 9)) for r in rows.collect())
     assert key(asked, "distance_km") == key(jobs.geofence_matches(spark, odd_dir), "distance_to_port_km")
 
