@@ -1,8 +1,6 @@
-"""Port-table checks stated as plain SQL over the ``ports`` table.
+"""The ports' ingest boxes as plain SQL over the ``ports`` table.
 
-Each constant computes the same result as its DataFrame counterpart
-(``spatial.port_boxes`` and ``quality.check_port_overlap``); tests run
-them in an independent SQL engine to check the operators.
+Tests run it in an independent SQL engine to check ``spatial.port_boxes``.
 """
 
 # Ingest box of each port: radius plus a 10 km buffer, 6 decimals, ties to even.
@@ -14,13 +12,3 @@ SELECT port_code,
        round_even(lon + (radius_km + 10) / (111 * cos(radians(lat))), 6) AS max_lon
 FROM ports
 """
-
-# Pairs of port circles whose centres are closer than their radii summed.
-OVERLAPPING_PORTS_SQL = """
-SELECT a.port_code, b.port_code AS overlapping_port_code
-FROM ports AS a JOIN ports AS b ON a.port_code < b.port_code
-WHERE 2 * 6371 * asin(sqrt(
-        pow(sin(radians(b.lat - a.lat) / 2), 2)
-        + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.lon - a.lon) / 2), 2)))
-      < a.radius_km + b.radius_km
-"""
