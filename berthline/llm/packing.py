@@ -28,8 +28,8 @@ from berthline.llm.rows import saved
 CAPACITY = 4096
 #: The id that ends every document.
 END = 1
-#: Pieces of one length that are ranked together.
-RANKED = 100_000
+#: Tokens in pieces of one length that are ranked together.
+RANKED = 25_000_000
 #: Distinct words whose ids a task remembers.
 REMEMBERED = 200_000
 #: Words encoded in one call; the tokenizer's own record of a word is far larger than its ids.
@@ -249,7 +249,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, with_ids: bool = True) -> Da
     if not counts:
         return pieces.selectExpr("*", "0L AS sequence_id", "0L AS offset")
 
-    parts = docs.sparkSession.createDataFrame([(n, -(-c // RANKED)) for n, c in counts.items()], "length long, parts long")
+    parts = docs.sparkSession.createDataFrame([(n, -(-c * n // RANKED)) for n, c in counts.items()], "length long, parts long")
     dealt = pieces.join(F.broadcast(parts), "length").withColumn("part", F.pmod(F.xxhash64("doc_id", "piece"), "parts")).drop("parts")
     sizes = dealt.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = sizes.select("length", "part", (F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")).alias("before"))
