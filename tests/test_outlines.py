@@ -2,12 +2,10 @@
 
 import datetime as dt
 import json
-import math
 import random
 import re
 from fractions import Fraction
 
-import pytest
 from pyspark.sql import functions as F
 
 from berthline.operators.outlines import convex_hull, port_outlines
