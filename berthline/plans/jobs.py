@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from berthline.functions.sql import PORT_DISTANCE_PROFILE, register_functions
-from berthline.operators import crowding, nearest, outages, outlines, overlaps, profiling, quality, summaries, traffic
+from berthline.operators import crowding, fleet, nearest, outages, outlines, overlaps, profiling, quality, summaries, traffic, waits
 from berthline.operators.calls import CALL_COLUMNS, port_call_summary as summarize_calls
 from berthline.operators.cleaning import valid_coordinates
 from berthline.operators.spatial import match_ports, port_boxes as boxes_of
@@ -285,16 +285,21 @@ def port_call_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_calls(model(spark, data_dir).calls)
 
 
+def visit_pairs(m: PortCallModel) -> DataFrame:
+    """Overlapping visits of one vessel; the visits are saved first, as both sides of the pairs read them."""
+    return overlaps.overlapping_visit_pairs(m.visits.checkpoint())
+
+
 def overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All overlapping visit pairs with ports, times, pings and names."""
     m = model(spark, data_dir)
-    return overlaps.overlap_report(overlaps.overlapping_visit_pairs(m.visits), m.positions)
+    return overlaps.overlap_report(visit_pairs(m), m.positions)
 
 
 def overlap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The span covering each overlapping pair of visits."""
     m = model(spark, data_dir)
-    return overlaps.overlap_windows(overlaps.overlapping_visit_pairs(m.visits)).select(
+    return overlaps.overlap_windows(visit_pairs(m)).select(
         "mmsi", "t_from", "t_to", "a_port", "a_pings", "b_port", "b_pings"
     )
 
@@ -302,10 +307,28 @@ def overlap_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlap_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track rows around each overlapping pair, spikes included."""
     m = model(spark, data_dir)
-    windows = overlaps.overlap_windows(overlaps.overlapping_visit_pairs(m.visits))
+    windows = overlaps.overlap_windows(visit_pairs(m))
     return overlaps.overlap_trace(windows, m.tracks, m.port_positions)
 
 
+def anchorage_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each ship waited at anchor outside a port before its port call."""
+    m = model(spark, data_dir)
+    return waits.anchorage_waits(m.calls.checkpoint(), m.tracks, m.ports, m.rules)
+
+
+def vessel_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which name each ship carried from when to when."""
+    return fleet.name_history(model(spark, data_dir).positions)
+
+
+def likely_cargo_ships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each ship is a cargo ship or tanker, judged by ships of known type."""
+    m = model(spark, data_dir)
+    vessels = m.vessels  # saves the positions
+    return fleet.likely_in_scope(m.positions, vessels, m.rules)
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ports' silent spans that their usual traffic makes implausible."""
     m = model(spark, data_dir)
@@ -350,7 +373,7 @@ def repeated_ping_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlapping_trusted_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping pairs of one vessel's visits, neither quarantined."""
-    return overlaps.trusted_overlaps(overlaps.overlapping_visit_pairs(model(spark, data_dir).visits))
+    return overlaps.trusted_overlaps(visit_pairs(model(spark, data_dir)))
 
 
 def visit_time_violations(spark: SparkSession, data_dir: str) -> DataFrame:
