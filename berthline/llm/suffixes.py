@@ -3,9 +3,8 @@
 Runs of 200-byte windows move as one row each, filed under an anchor (see
 ``anchors``). A run whose bytes all occur again is repeated as a whole. Runs
 that share an anchor but differ somewhere are brought together, and their
-suffixes sorted: the nearest smaller position before and after a suffix in
-that order gives its longest earlier match, and so, read both ways, every
-string that starts anywhere else.
+suffixes sorted by the bytes that matter. There each string lies next to the
+match before it, which tells the first copy from later ones.
 """
 
 from __future__ import annotations
@@ -96,15 +95,19 @@ def _contexts(length: int):
     return run
 
 
-def _compared(length: int):
+def _compared(length: int, keep_first: bool):
     def run(group: pa.Table) -> pa.Table:
+        if keep_first:
+            # In the order of the documents; rows that repeat an id are one document.
+            group = group.group_by(["id", "start"]).aggregate([("bytes", "min"), ("alone", "min")]).rename_columns(["id", "start", "bytes", "alone"])
+            group = group.sort_by([("id", "ascending"), ("start", "ascending")])
         pieces = [b.as_py() for b in group.column("bytes")]
         sizes = np.array([len(p) for p in pieces])
         begin = np.cumsum(sizes) - sizes
         counts = sizes - length + 1
         piece = np.repeat(np.arange(len(pieces)), counts)
         at = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-        found = repeated_starts(np.frombuffer(b"".join(pieces), dtype=np.uint8), begin[piece] + at, length)
+        found = repeated_starts(np.frombuffer(b"".join(pieces), dtype=np.uint8), begin[piece] + at, length, keep_first)
         found &= group.column("alone").to_numpy()[piece]
         first = found.copy()
         first[1:] &= ~(found[:-1] & (piece[1:] == piece[:-1]))
@@ -148,14 +151,17 @@ def _removed(length: int):
 ADDED = ["n_bytes", "n_removed", "n_spans", "kept_bytes"]
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, keep_first: bool = False) -> DataFrame:
     """``docs`` with the bytes that no repeated ``length``-byte string covers.
 
     A string is repeated if it starts anywhere else, in the same document too.
+    With ``keep_first`` it must start earlier, in a smaller ``doc_id`` or
+    further ahead in the same document, so that the first copy stays; rows
+    that repeat an id are then one document.
     Adds ``n_bytes`` of the UTF-8 text, ``n_removed``, ``n_spans`` removed in
     one piece each, and ``kept_bytes``, which may end inside a character; they replace
     columns of these names. A null text is empty. Rows without an id stay
-    whole. Repeated rows count as other documents, so their strings go.
+    whole. Without ``keep_first``, repeated rows count as other documents, so their strings go.
     """
     rows = packed(docs).repartition("id")
     source = docs.select(F.col("doc_id").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL")
@@ -164,9 +170,13 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     differ = (F.count("*") > 1) | F.max("one.doubled")
     shared = contexts.groupBy("anchor").agg(F.sum("n").alias("met"), differ.alias("differ")).where("met > 1 OR differ")
     known = saved(contexts.join(shared.drop("met"), "anchor"), "byte-contexts")
-    whole = runs.join(known.where("n > 1").select("anchor", "context"), ["anchor", "context"]).select("id", "start", "windows")
+    whole = runs.join(known.where("n > 1").select("anchor", "context", "one"), ["anchor", "context"])
+    if keep_first:
+        whole = whole.where((F.col("id") != F.col("one.id")) | (F.col("start") != F.col("one.start")))
+    whole = whole.select("id", "start", "windows")
 
-    run = F.struct("anchor", (F.col("n") == 1).alias("alone"), "one.start", "one.windows")
+    # Runs that go as a whole need no search, unless their first copy may stay.
+    run = F.struct("anchor", (F.lit(keep_first) | (F.col("n") == 1)).alias("alone"), "one.start", "one.windows")
     edges = known.where("differ").groupBy("one.id").agg(F.collect_list(run).alias("runs"))
     pieces = rows.join(edges, "id").mapInArrow(_contexts(length), "anchor long, alone boolean, id long, start int, bytes binary")
     blocks = known.where("differ").groupBy("anchor").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).where("blocks > 1")
@@ -177,7 +187,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRA
         F.when(F.col("blocks").isNull(), F.pmod("anchor", F.lit(groups))).otherwise(F.col("anchor")).alias("part"),
         F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "id", "start", "alone", "bytes",
     )
-    partly = cells.groupBy("part", "low", "high").applyInArrow(_compared(length), "id long, start int, windows int")
+    partly = cells.groupBy("part", "low", "high").applyInArrow(_compared(length, keep_first), "id long, start int, windows int")
 
     spans = whole.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
     added = [StructField(c, BinaryType() if c == "kept_bytes" else LongType()) for c in ADDED]

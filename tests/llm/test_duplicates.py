@@ -60,6 +60,23 @@ def test_strings(table):
         assert (r.n_bytes, r.n_removed) == (len(b), sum(gone))
 
 
+def test_first_copies_of_strings_stay(table):
+    rows = [*texts(), (37, "ab " * 100 + texts()[6][1]), (38, texts()[6][1][100:]), (39, "cd " * 90 + "e" + "cd " * 90)]
+    seen, gone = set(), {}
+    for i, t in sorted({(i, t or "") for i, t in rows if i is not None}):
+        b = t.encode()
+        gone[i] = bytearray(len(b))
+        for k in range(len(b) - 199):
+            if b[k : k + 200] in seen:
+                gone[i][k : k + 200] = b"\1" * 200
+            seen.add(b[k : k + 200])
+    got = drop_repeated_strings(table(rows), keep_first=True).collect()
+    assert len(got) == len(rows) and sum(r.n_removed > 0 for r in got) > 8
+    for r in got:
+        b = (next(t for i, t in rows if i == r.doc_id) or "").encode()
+        assert bytes(r.kept_bytes) == bytes(x for x, g in zip(b, gone.get(r.doc_id, bytes(len(b)))) if not g)
+
+
 def test_near_duplicates(table):
     edited = texts()[4][1].split()
     edited[50] = "other"
