@@ -161,6 +161,7 @@ def with_changes(decoded: DataFrame, at_rest_knots: float = 0.5, rules: Rules =
         order=REPORT_ORDER,
         values=["state", "status", "base_date_time"],
         bucket_seconds=rules.track_bucket_seconds,
+        most_rows=rules.max_bucket_rows,
     )
     changed = (
         F.col("prev_state").isNull()
@@ -225,6 +226,7 @@ def report_gaps(
         order=[time_col],
         values=[time_col],
         bucket_seconds=rules.track_bucket_seconds,
+        most_rows=rules.max_bucket_rows,
     )
     return n.select("mmsi", *extra, seconds_between(F.col("prev_" + time_col), F.col(time_col)).alias("gap"))
 

@@ -19,8 +19,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthline.functions.numeric import epoch_bucket, seconds_between
+from berthline.operators.spatial import broadcast_if_small
+from berthline.params import DEFAULT_RULES
+from berthline.session import shared_dir
 
 BUCKET = "_bucket"
+#: Slices of a bucket that holds too many rows of one key.
+SLICES = 60
+
+
+def with_buckets(df: DataFrame, keys: Sequence[str], time_col: str, bucket_seconds: int, most_rows: int) -> DataFrame:
+    """Add the time bucket of each row; buckets in which a key has over ``most_rows`` rows are cut into ``SLICES``.
+
+    Bucket numbers keep the order of time, whether cut or not.
+    """
+    fine = epoch_bucket(F.col(time_col), bucket_seconds // SLICES)
+    rows = df.withColumn(BUCKET, fine - F.pmod(fine, F.lit(SLICES)))
+    shared_dir(df.sparkSession)
+    busy = rows.groupBy(*keys, BUCKET).count().where(F.col("count") > most_rows).drop("count").checkpoint()
+    busy = broadcast_if_small(busy.withColumn("_busy", F.lit(True)), DEFAULT_RULES.max_broadcast_rows)
+    found = rows.join(busy, [*keys, BUCKET], "left")
+    return found.select(*df.columns, F.when(F.col("_busy"), fine).otherwise(F.col(BUCKET)).alias(BUCKET))
 
 
 def _sort_fields(order: Sequence[str]) -> list[Column]:
@@ -44,16 +63,21 @@ def with_neighbours(
     bucket_seconds: int,
     prev_prefix: str = "prev_",
     next_prefix: str = "next_",
+    most_rows: int | None = None,
 ) -> DataFrame:
     """Add ``prev_<v>`` and ``next_<v>`` for each of ``values``.
 
     They hold the value on the previous and next row of the same key in
     ``order`` (ascending, NULLs last; the first column is the time used for
-    bucketing), or NULL at the ends of the key's sequence.
+    bucketing), or NULL at the ends of the key's sequence. With ``most_rows``,
+    buckets that hold more rows of a key are cut (see ``with_buckets``).
     """
     keys = list(keys)
     part = keys + [BUCKET]
-    bucketed = df.withColumn(BUCKET, epoch_bucket(F.col(order[0]), bucket_seconds))
+    if most_rows is None:
+        bucketed = df.withColumn(BUCKET, epoch_bucket(F.col(order[0]), bucket_seconds))
+    else:
+        bucketed = with_buckets(df, keys, order[0], bucket_seconds, most_rows)
     sort_cols = [c for i, name in enumerate(order) for c in (F.col(name).isNull(), F.col(name))]
     w = Window.partitionBy(*part).orderBy(*sort_cols)
 

@@ -54,6 +54,8 @@ class Rules:
     # Physical-plan knobs. Per-vessel windows are computed inside time
     # buckets of this width so that one busy id never lands in one task.
     track_bucket_seconds: int = 3600
+    # A bucket with more raw reports of one id than this is cut further.
+    max_bucket_rows: int = 1_000_000
     # Interval self-joins equi-join on buckets of this width.
     overlap_bucket_seconds: int = 86400
     # Grid resolution of the geofence join (cells per degree).

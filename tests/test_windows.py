@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from berthline.operators.windows import sessionize, with_neighbours
+from berthline.operators.windows import sessionize, with_buckets, with_neighbours
 
 
 def random_track(seed=7):
@@ -49,3 +49,22 @@ def test_neighbours_and_sessions_match_python(spark):
                 seq += 1
             to_next = (nxt[0] - t).total_seconds() if nxt else None
             assert sess[(k, t)] == (since, to_next, seq)
+
+
+def test_neighbours_in_cut_buckets(spark):
+    """Made-up rows of a busy key, several a minute in some hours, among the sparse ones of others."""
+    rnd = random.Random(3)
+    dense = [(5, dt.datetime(2025, 11, 3, h) + dt.timedelta(seconds=s), float(s)) for h in (0, 1, 23) for s in rnd.sample(range(3600), 300)]
+    dense += [(5, dt.datetime(1969, 12, 31, 23, 30) + dt.timedelta(seconds=7 * i), float(i)) for i in range(400)]
+    rows = sorted(random_track() + dense)
+    df = spark.createDataFrame(rows, "k long, t timestamp_ntz, v double")
+    cut = with_buckets(df, ["k"], "t", 3600, most_rows=50)
+    sizes = [r["count"] for r in cut.groupBy("k", "_bucket").count().collect()]
+    assert max(sizes) < 50
+    got = with_neighbours(df, ["k"], ["t"], ["v"], bucket_seconds=3600, most_rows=50).orderBy("k", "t").collect()
+    assert [(r.k, r.t, r.v) for r in got] == rows
+    for before, row in zip([None, *got], got):
+        same = before is not None and before.k == row.k
+        assert row.prev_v == (before.v if same else None)
+        if before is not None:
+            assert before.next_v == (row.v if same else None)
