@@ -25,7 +25,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from berthline.llm.anchors import segments
 from berthline.llm.rolling import Rolling, chunks, word_hashes, words
-from berthline.llm.rows import packed, saved, unpacked
+from berthline.llm.rows import NO_ID, one_text_each, packed, saved, unpacked
 
 #: Words in a repeated passage, and in the grams that anchors are chosen from.
 WINDOW = 50
@@ -135,10 +135,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW, gram: int = GR
     each text's words (``passage_words``) and those removed
     (``passage_removed``); they replace columns of these names. A null text
     stays null and has no words. A document without an id, or with fewer words
-    than a window, stays whole. Rows that repeat an id never remove each other.
+    than a window, stays whole. Rows that repeat an id never remove each other;
+    if their texts differ, they stay whole.
     """
-    rows = packed(docs).repartition("id")
-    source = docs.select(F.col("doc_id").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL")
+    known_rows = one_text_each(packed(docs))
+    rows = known_rows.repartition("id")
+    source = known_rows.select("id", "text").where((F.col("id") != NO_ID) & F.col("text").isNotNull())
     runs = saved(source.mapInArrow(_runs(window, gram), "anchor long, context long, id long, start int, windows int"), "runs")
 
     contexts = runs.groupBy("anchor", "context").agg(F.min("id").alias("first"), F.max("id").alias("last"))

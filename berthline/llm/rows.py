@@ -27,3 +27,13 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     folder = fresh_dir(rows.sparkSession, name)
     rows.write.option("compression", "zstd").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def one_text_each(rows: DataFrame) -> DataFrame:
+    """``packed`` rows in which an id that stands for different texts counts as missing, since it can't name a place in one."""
+    text = F.xxhash64("text")
+    texts = rows.where(F.col("id") != NO_ID).groupBy("id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    mixed = saved(texts.where("low != high").select("id", F.lit(True).alias("mixed")), "mixed-ids")
+    if mixed.isEmpty():
+        return rows
+    return rows.join(mixed, "id", "left").select(F.when(F.col("mixed"), NO_ID).otherwise(F.col("id")).alias("id"), "text", "rest")

@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 from berthline.llm.anchors import segments
 from berthline.llm.passages import list_spans
 from berthline.llm.rolling import CODES, chunks
-from berthline.llm.rows import packed, saved, unpacked
+from berthline.llm.rows import NO_ID, one_text_each, packed, saved, unpacked
 
 LENGTH = 200
 GRAM = 40
@@ -161,10 +161,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = LENGTH, gram: int = GRA
     Adds ``n_bytes`` of the UTF-8 text, ``n_removed``, ``n_spans`` removed in
     one piece each, and ``kept_bytes``, which may end inside a character; they replace
     columns of these names. A null text is empty. Rows without an id stay
-    whole. Without ``keep_first``, repeated rows count as other documents, so their strings go.
+    whole, and so do those whose id stands for different texts. Without ``keep_first``, repeated rows count as other documents, so their strings go.
     """
-    rows = packed(docs).repartition("id")
-    source = docs.select(F.col("doc_id").alias("id"), "text").where("id IS NOT NULL AND text IS NOT NULL")
+    known_rows = one_text_each(packed(docs))
+    rows = known_rows.repartition("id")
+    source = known_rows.select("id", "text").where((F.col("id") != NO_ID) & F.col("text").isNotNull())
     runs = saved(source.mapInArrow(_runs(length, gram), "anchor long, context long, id long, start int, windows int, doubled boolean"), "byte-runs")
     contexts = runs.groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "windows", "doubled")).alias("one"))
     differ = (F.count("*") > 1) | F.max("one.doubled")

@@ -77,6 +77,15 @@ def test_first_copies_of_strings_stay(table):
         assert bytes(r.kept_bytes) == bytes(x for x, g in zip(b, gone.get(r.doc_id, bytes(len(b)))) if not g)
 
 
+def test_ids_of_different_texts_stay_whole(table):
+    long, other = texts()[0][1], texts()[4][1]
+    rows = [(1, long), (2, long), (2, "short"), (2, None), (3, long), (4, other), (4, other)]
+    strings = drop_repeated_strings(table(rows)).collect()
+    assert sorted((r.doc_id, r.n_removed) for r in strings) == sorted((i, len(t or "") if i != 2 else 0) for i, t in rows)
+    passages = drop_repeated_passages(table(rows)).collect()
+    assert sorted((r.doc_id, r.passage_removed) for r in passages) == sorted((i, len((t or "").split()) if i == 3 else 0) for i, t in rows)
+
+
 def test_near_duplicates(table):
     edited = texts()[4][1].split()
     edited[50] = "other"
