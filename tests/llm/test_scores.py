@@ -86,6 +86,13 @@ def test_common_faults_stay_bad(table):
             assert found["----gg"] > 0.5 > found["b---gg"]
 
 
+def test_signs_weigh_what_their_agreement_shows():
+    often = posteriors({"----gg": 900, "---bgg": 20, "b--bgg": 100})
+    never = posteriors({"----gg": 900, "---bgg": 20, "b---gg": 100})
+    assert often["---bgg"] < 0.1 and never["---bgg"] > 0.8
+    assert max(often["b--bgg"], never["b---gg"]) < 0.5
+
+
 def test_urls(spark):
     pages = [(1, "https://freebets.example.com/en/1", "free bets"), (2, "http://Quiet.example.com/a?b", "quiet"), (3, None, None), (4, "x", ""), (5, "http://a.net/x", None)]
     pages += [(i, f"https://{name}bets.example.com/en/{i}", "win big") for i, name in enumerate(("win", "big", "free"), 6)]
