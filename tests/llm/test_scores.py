@@ -8,7 +8,7 @@ from pathlib import Path
 
 from berthline.llm.benchmark_leaks import benchmark_leaks
 from berthline.llm.language_model import score_documents
-from berthline.llm.licenses import find_licenses
+from berthline.llm.licenses import find_licenses, fit_licenses, read_paragraphs
 from berthline.llm.packing import pack_documents, plan
 from berthline.llm.quality_model import fit_quality, score_quality
 from berthline.llm.quality_rules import posteriors, rate_quality
@@ -147,3 +147,13 @@ def test_neighbouring_families_are_told_apart(table):
 def test_licenses_of_tables_without_ordinary_text(table):
     assert find_licenses(table([])).count() == 0
     assert [r.family for r in find_licenses(table([(1, "Released under the MIT License.")])).collect()] == ["mit"]
+
+
+def test_every_ordinary_paragraph_counts(table):
+    # Made up for the test: more paragraphs than weigh in full, and two in a hundred that look much like a notice.
+    plain = [(i, f"Plain words tell story {i}.") for i in range(4_900)]
+    close = [(i, "Released under the Open.") for i in range(5_000, 5_100)]
+    *_, usual = fit_licenses(read_paragraphs(table(plain)))
+    model, classes, bound = fit_licenses(read_paragraphs(table(plain + close)))
+    rows = model.transform(read_paragraphs(table(close[:1]))).first()
+    assert usual == 0.5 and bound >= 1 - rows.probability[classes.index("unknown")]
