@@ -1,13 +1,17 @@
 """Spatial expressions: WKB point decoding and great-circle distance.
 
-Both are Spark SQL expressions evaluated in the JVM, with no Python in the
-hot path.
+Points are decoded a batch at a time, since Spark SQL has no function that
+reads a double from its bytes. Distances are Spark SQL expressions.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from berthline.params import EARTH_RADIUS_KM
 
@@ -15,24 +19,21 @@ from berthline.params import EARTH_RADIUS_KM
 # little-endian (01 01000000) and big-endian (00 00000001) form.
 POINT_HEADER_LE = bytes.fromhex("0101000000")
 POINT_HEADER_BE = bytes.fromhex("0000000001")
+#: A header and two coordinates.
+POINT_BYTES = 21
 
 
-def _java_static(cls: str, method: str, arg: Column) -> Column:
-    """Call a static JVM method on one argument (result as text)."""
-    return F.reflect(F.lit(cls), F.lit(method), arg)
-
-
-def _coordinate(geometry: Column, offset: int, little_endian: Column) -> Column:
-    """The IEEE-754 double stored in the 8 bytes at 1-based ``offset``.
-
-    The bytes are read as a big-endian 64-bit pattern, byte-swapped for
-    little-endian points, and reinterpreted as a double. The value is exact.
-    Missing bytes read as zero; the caller's validity test discards them.
-    """
-    raw = F.coalesce(F.conv(F.hex(F.substring(geometry, offset, 8)), 16, -10).cast("long"), F.lit(0).cast("long"))
-    swapped = _java_static("java.lang.Long", "reverseBytes", raw).cast("long")
-    bits = F.when(little_endian, swapped).otherwise(raw)
-    return _java_static("java.lang.Double", "longBitsToDouble", bits).cast("double")
+@F.arrow_udf(StructType([StructField("x", DoubleType()), StructField("y", DoubleType())]))
+def _points(geometry: pa.Array) -> pa.Array:
+    """X and Y of a batch of WKB points, exactly as stored."""
+    whole = pc.fill_null(pc.greater_equal(pc.binary_length(geometry), POINT_BYTES), False)
+    points = pc.if_else(whole, pc.binary_slice(geometry, 0, POINT_BYTES), bytes(POINT_BYTES))
+    data = np.frombuffer(points.cast(pa.binary(POINT_BYTES)).buffers()[1], dtype=np.uint8, count=len(points) * POINT_BYTES).reshape(-1, POINT_BYTES)
+    header, numbers = data[:, :5], np.ascontiguousarray(data[:, 5:])
+    little, big = ((header == np.frombuffer(order, dtype=np.uint8)).all(axis=1) for order in (POINT_HEADER_LE, POINT_HEADER_BE))
+    xy = np.where(little[:, None], numbers.view("<f8"), numbers.view(">f8"))
+    none = ~(little | big) | np.isnan(xy).any(axis=1)
+    return pa.StructArray.from_arrays([pa.array(xy[:, i], mask=none) for i in range(2)], ["x", "y"])
 
 
 def point_xy(geometry: Column) -> tuple[Column, Column]:
@@ -43,13 +44,8 @@ def point_xy(geometry: Column) -> tuple[Column, Column]:
     are NULL when the geometry is NULL, shorter than 21 bytes, not a point
     (type 1), or an empty point (a NaN coordinate).
     """
-    header = F.substring(geometry, 1, 5)
-    little = header == F.lit(POINT_HEADER_LE)
-    is_point = (F.length(geometry) >= 21) & (little | (header == F.lit(POINT_HEADER_BE)))
-    x = _coordinate(geometry, 6, little)
-    y = _coordinate(geometry, 14, little)
-    valid = is_point & ~F.isnan(x) & ~F.isnan(y)
-    return F.when(valid, x), F.when(valid, y)
+    point = _points(geometry)
+    return point["x"], point["y"]
 
 
 def with_point_xy(df: DataFrame, geometry: str = "geometry", x: str = "lon", y: str = "lat") -> DataFrame:

@@ -96,3 +96,9 @@ def test_hour_start_ignores_the_session_time_zone(spark):
         assert out.first().h == dt.datetime(2025, 11, 5, 10, 0, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_points_are_decoded_once_for_both_coordinates(spark):
+    x, y = point_xy(F.col("g"))
+    plan = spark.range(1).select(F.lit(wkb_point(1.0, 2.0)).alias("g"), F.rand()).select(x, y)._jdf.queryExecution().executedPlan().toString()
+    assert "reflect" not in plan and plan.count("ArrowEvalPython") == 1
