@@ -6,7 +6,7 @@ coordinates, flag implausible speed, then deduplicate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from berthline.functions.text import blank_to_null
@@ -106,21 +106,12 @@ def valid_coordinates(pings: DataFrame) -> DataFrame:
 def dedup_pings(pings: DataFrame) -> DataFrame:
     """Keep one row per (mmsi, observed_at), the first by ``DEDUP_PREFERENCE``.
 
-    Written as a grouped ``min`` over a struct whose fields encode the
-    preference, so map-side partial aggregation collapses copies before the
-    shuffle, however many copies one key has.
+    Asked as the first row of a window, for which Spark drops copies before the
+    shuffle too, however many one key has. A grouped ``min`` over a struct would
+    do so as well, but takes longer as it builds the struct for every row.
     """
-    fields = []
-    for i, name in enumerate(DEDUP_PREFERENCE):
-        fields.append(F.col(name).isNull().alias(f"_n{i}"))
-        fields.append(F.col(name).alias(name))
-    best = pings.groupBy("mmsi", "observed_at").agg(F.min(F.struct(*fields)).alias("_best"))
-    return best.select(
-        *[
-            F.col(c) if c in ("mmsi", "observed_at") else F.col("_best")[c].alias(c)
-            for c in POSITION_COLUMNS
-        ]
-    )
+    order = Window.partitionBy("mmsi", "observed_at").orderBy(*[F.asc_nulls_last(c) for c in DEDUP_PREFERENCE])
+    return pings.withColumn("_place", F.row_number().over(order)).where(F.col("_place") == 1).select(*POSITION_COLUMNS)
 
 
 def clean_positions(landed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -54,3 +54,10 @@ def test_one_row_per_key_follows_the_preference(spark):
         best = min(versions, key=lambda v: tuple((x is None, x) for x in v))
         assert got[key] == best
     assert DEDUP_PREFERENCE[:5] == ["sog_knots", "nav_status_code", "lat", "lon", "source_date"]
+
+
+def test_copies_are_dropped_before_the_shuffle(spark):
+    rows = [feed_row(1, T0, sog=float(i)) for i in range(50)]
+    plan = clean_positions(spark.createDataFrame(rows, FEED_SCHEMA))._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Exchange hashpartitioning", 1)
+    assert "WindowGroupLimit" in after and "WindowGroupLimit" in before
