@@ -23,8 +23,7 @@ POINT_HEADER_BE = bytes.fromhex("0000000001")
 POINT_BYTES = 21
 
 
-@F.arrow_udf(StructType([StructField("x", DoubleType()), StructField("y", DoubleType())]))
-def _points(geometry: pa.Array) -> pa.Array:
+def _decode(geometry: pa.Array) -> pa.Array:
     """X and Y of a batch of WKB points, exactly as stored."""
     whole = pc.fill_null(pc.greater_equal(pc.binary_length(geometry), POINT_BYTES), False)
     points = pc.if_else(whole, pc.binary_slice(geometry, 0, POINT_BYTES), bytes(POINT_BYTES))
@@ -36,6 +35,12 @@ def _points(geometry: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(xy[:, i], mask=none) for i in range(2)], ["x", "y"])
 
 
+POINT = StructType([StructField("x", DoubleType()), StructField("y", DoubleType())])
+_points = F.arrow_udf(_decode, POINT)
+# Spark repeats a function inside every filter and join on its results, unless it may change from call to call.
+_points_once = F.arrow_udf(_decode, POINT).asNondeterministic()
+
+
 def point_xy(geometry: Column) -> tuple[Column, Column]:
     """X and Y of a WKB 2-D point column: longitude and latitude.
 
@@ -49,9 +54,13 @@ def point_xy(geometry: Column) -> tuple[Column, Column]:
 
 
 def with_point_xy(df: DataFrame, geometry: str = "geometry", x: str = "lon", y: str = "lat") -> DataFrame:
-    """Add the X and Y of a WKB 2-D point column, by default as lon and lat."""
-    px, py = point_xy(F.col(geometry))
-    return df.withColumns({x: px, y: py})
+    """Add the X and Y of a WKB 2-D point column, by default as lon and lat.
+
+    Every point is decoded once, whatever is asked of its coordinates later.
+    Filters on other columns reach the scan only if they come before this step.
+    """
+    decoded = df.withColumn("_point", _points_once(F.col(geometry)))
+    return decoded.withColumns({x: F.col("_point")["x"], y: F.col("_point")["y"]}).drop("_point")
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -5,7 +5,7 @@ import struct
 
 from pyspark.sql import functions as F
 
-from berthline.functions import blank_to_null, haversine_km, point_xy, round_half_away, strip_spaces
+from berthline.functions import blank_to_null, haversine_km, point_xy, round_half_away, strip_spaces, with_point_xy
 
 
 def wkb_point(x, y, little=True):
@@ -102,3 +102,11 @@ def test_points_are_decoded_once_for_both_coordinates(spark):
     x, y = point_xy(F.col("g"))
     plan = spark.range(1).select(F.lit(wkb_point(1.0, 2.0)).alias("g"), F.rand()).select(x, y)._jdf.queryExecution().executedPlan().toString()
     assert "reflect" not in plan and plan.count("ArrowEvalPython") == 1
+
+
+def test_filters_on_coordinates_do_not_decode_points_again(spark, capsys):
+    rows = spark.createDataFrame([(1, wkb_point(8.0, 53.0))], "id long, g binary")
+    found = with_point_xy(rows, "g").where("lat BETWEEN -90 AND 90").where("lon > 0")
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert [tuple(r) for r in found.select("id", "lon", "lat").collect()] == [(1, 8.0, 53.0)]
