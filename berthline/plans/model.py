@@ -27,17 +27,21 @@ from berthline.operators.tracks import (
 )
 from berthline.operators.visits import data_window, port_visits, visit_sessions
 from berthline.params import DEFAULT_RULES, Rules
-from berthline.session import shared_dir
+from berthline.session import saved
 from berthline.sources.feed import FEED_COLUMNS, decode_points
 
 # Names under which the seven derived tables are saved.
 TABLE_NAMES = ("positions", "vessels", "tracks", "conflicts", "port_positions", "visits", "calls")
 
 
+def near_port_rows(feed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Feed rows inside any port's ingest box, all feed columns unchanged, with ``lon`` and ``lat``."""
+    return near_ports(decode_points(feed), port_boxes(ports, rules.ingest_buffer_km), rules=rules)
+
+
 def landed_rows(feed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Feed rows inside any port's ingest box, all feed columns unchanged."""
-    decoded = decode_points(feed)
-    return near_ports(decoded, port_boxes(ports, rules.ingest_buffer_km), rules=rules).select(*FEED_COLUMNS)
+    """Feed rows inside any port's ingest box, with the feed's columns alone."""
+    return near_port_rows(feed, ports, rules).select(*FEED_COLUMNS)
 
 
 class PortCallModel:
@@ -51,24 +55,21 @@ class PortCallModel:
         self.rules = rules
         self.materialize = materialize
 
-    def _shared(self, df: DataFrame) -> DataFrame:
-        """``df`` as input to later tables: checkpointed once when materialising.
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as input to later tables: saved once when materialising.
 
         Positions, vessels and tracks feed several later tables; written
-        once to the shared checkpoint folder, a query over many tables
-        scans and shuffles the feed once instead of once per use.
+        once to the shared folder, a query over many tables scans and
+        shuffles the feed once instead of once per use.
         """
-        if not self.materialize:
-            return df
-        shared_dir(df.sparkSession)
-        return df.checkpoint()
+        return saved(df, name) if self.materialize else df
 
     @classmethod
     def from_feed(
         cls, feed: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES, materialize: bool = False
     ) -> "PortCallModel":
         """Model over the feed rows that landing would keep."""
-        return cls(landed_rows(feed, ports, rules), ports, rules, materialize)
+        return cls(near_port_rows(feed, ports, rules), ports, rules, materialize)
 
     @classmethod
     def from_positions(
@@ -106,15 +107,15 @@ class PortCallModel:
 
     @cached_property
     def _positions_in(self) -> DataFrame:
-        return self._shared(self._positions)
+        return self._shared(self._positions, "positions")
 
     @cached_property
     def _vessels_in(self) -> DataFrame:
-        return self._shared(self._vessels)
+        return self._shared(self._vessels, "vessels")
 
     @cached_property
     def _tracks_in(self) -> DataFrame:
-        return self._shared(self._tracks)
+        return self._shared(self._tracks, "tracks")
 
     @cached_property
     def _positions(self) -> DataFrame:

@@ -31,7 +31,7 @@ from berthline.functions.numeric import add_seconds
 from berthline.operators.calls import CALL_COLUMNS
 from berthline.operators.cleaning import POSITION_COLUMNS, clean_positions, dedup_pings
 from berthline.params import DEFAULT_RULES, Rules
-from berthline.plans.model import PortCallModel, landed_rows
+from berthline.plans.model import PortCallModel, near_port_rows
 from berthline.session import shared_dir
 from berthline.sources.feed import FEED_SCHEMA
 from berthline.streaming.changes import ChangeTable
@@ -94,7 +94,7 @@ class StreamedTables:
 
     def apply(self, feed_rows: DataFrame, batch_id: int, tables: tuple[str, ...] = ALL_TABLES) -> None:
         """Fold one micro-batch of raw feed rows into the stored tables."""
-        new = clean_positions(landed_rows(feed_rows, self.ports, self.rules), self.rules)
+        new = clean_positions(near_port_rows(feed_rows, self.ports, self.rules), self.rules)
         new = new.withColumn("observed_day", F.to_date("observed_at")).checkpoint()
         days = [r[0] for r in new.select("observed_day").distinct().collect()]
         if not days:

@@ -17,6 +17,12 @@ def test_keys_are_unique(odd_model):
     assert odd_model.visits.groupBy("visit_id").count().where("count > 1").count() == 0
 
 
+def test_tables_that_others_read_are_stored_by_column(odd_model):
+    assert odd_model.calls.columns
+    for table in (odd_model.positions, odd_model.vessels, odd_model.tracks):
+        assert table.inputFiles() and all(name.endswith(".parquet") for name in table.inputFiles())
+
+
 def test_calls_are_qualified_visits(odd_model):
     calls = odd_model.calls
     visits = odd_model.visits
