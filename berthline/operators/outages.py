@@ -26,6 +26,7 @@ from berthline.operators.calls import CALL_COLUMNS, build_port_calls
 from berthline.operators.spatial import broadcast_if_small
 from berthline.operators.windows import sessionize
 from berthline.params import DEFAULT_RULES, Rules
+from berthline.session import saved
 
 OUTAGE_COLUMNS = ["port_code", "outage_start", "outage_end", "silent_hours", "vessels_across"]
 
@@ -35,8 +36,10 @@ def feed_outages(port_pings: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     ``port_pings`` holds ``mmsi``, ``port_code`` and ``observed_at``, one
     row per ping and port. ``outage_start`` and ``outage_end`` are the
-    last report before and the first report after the silence.
+    last report before and the first report after the silence. The pings are
+    saved first, as the silences and the ships around them are all found in them.
     """
+    port_pings = saved(port_pings.select("mmsi", "port_code", "observed_at"), "port-pings")
     times = port_pings.select("port_code", "observed_at").distinct()
     gaps = sessionize(
         times,

@@ -28,6 +28,21 @@ def test_outage_found_when_vessels_fall_silent_together(spark):
     assert out[0].outage_start < minutes(600) and out[0].outage_end >= minutes(1140)
 
 
+def test_pings_are_computed_once_for_all_uses(spark):
+    rows = [(mmsi, "PORTA", minutes(m)) for mmsi in (1, 2) for m in (0, 300)]
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    schema = "mmsi long, port_code string, observed_at timestamp_ntz"
+    pings = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    assert [r.vessels_across for r in feed_outages(pings).collect()] == [2]
+    assert seen.value == len(rows)
+
+
 def test_split_visit_rejoined_across_outage(spark):
     cols = (
         "visit_id string, mmsi long, port_code string, visit_seq long, entered_at timestamp_ntz, "
