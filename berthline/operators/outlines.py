@@ -73,6 +73,17 @@ def _placed(near: DataFrame, centres: DataFrame) -> DataFrame:
     return near.join(centres, "port_code").withColumns({"x": beside.cast("long"), "y": _units(F.col("lat"))})
 
 
+def _sides(ring: str) -> Column:
+    """The edges of a ring; points on or left of an edge have ``dx * y - dy * x >= least``."""
+
+    def side(a: Column, i: Column) -> Column:
+        b = F.get(ring, (i + 1) % F.size(ring))
+        dx, dy = b["x"] - a["x"], b["y"] - a["y"]
+        return F.struct(dx.alias("dx"), dy.alias("dy"), (dx * a["y"] - dy * a["x"]).alias("least"))
+
+    return F.transform(ring, side)
+
+
 def port_outlines(at_rest: DataFrame, positions: DataFrame, ports: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The convex outline of ``at_rest (lat, lon)`` around each port, and the ``positions`` and ships inside it.
 
@@ -87,10 +98,11 @@ def port_outlines(at_rest: DataFrame, positions: DataFrame, ports: DataFrame, ru
     outlines = hulls.applyInPandas(_outline, "port_code string, outline string, ring array<struct<x: long, y: long>>").where(F.size("ring") > 2).checkpoint()
 
     near = match_ports(positions.select("mmsi", "lat", "lon"), ports.withColumn("radius_km", reach * BULGE), rules)
-    placed = _placed(near, centres).join(broadcast_if_small(outlines, rules.max_broadcast_rows), "port_code")
-    following = lambda i: F.get("ring", (i + 1) % F.size("ring"))
-    turn = lambda a, b: (b["x"] - a["x"]) * (F.col("y") - a["y"]) - (b["y"] - a["y"]) * (F.col("x") - a["x"])
-    inside = placed.where(F.forall(F.transform("ring", lambda a, i: turn(a, following(i))), lambda side: side >= 0))
+    box = [how(f"ring.{c}").alias(f"{name}_{c}") for c in "xy" for name, how in (("least", F.array_min), ("most", F.array_max))]
+    sides = outlines.select("port_code", _sides("ring").alias("sides"), *box)
+    placed = _placed(near, centres).join(broadcast_if_small(sides, rules.max_broadcast_rows), "port_code")
+    boxed = placed.where("x BETWEEN least_x AND most_x AND y BETWEEN least_y AND most_y")
+    inside = boxed.where(F.forall("sides", lambda side: side["dx"] * F.col("y") - side["dy"] * F.col("x") >= side["least"]))
     counts = inside.groupBy("port_code").agg(F.count(F.lit(1)).alias("positions_inside"), F.count_distinct("mmsi").alias("ships_inside"))
     some = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
     return outlines.join(counts, "port_code", "left").select(

@@ -8,7 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import functions as F
 
-from berthline.operators.outlines import convex_hull, port_outlines
+from berthline.operators.outlines import _sides, convex_hull, port_outlines
 from berthline.plans import jobs
 from berthline.operators import summaries
 from berthline.session import fresh_dir
@@ -33,6 +33,12 @@ def test_hulls_hold_all_points_and_no_more():
             assert len({Fraction(y - points[0][1], x - points[0][0]) if x != points[0][0] else None for x, y in points if (x, y) != points[0]}) <= 1
 
 
+def test_sides_of_a_ring_are_worked_out_before_any_position(spark):
+    square = "array(struct(0L AS x, 0L AS y), struct(2L AS x, 0L AS y), struct(2L AS x, 2L AS y), struct(0L AS x, 2L AS y)) AS ring"
+    sides = spark.range(1).selectExpr(square).select(_sides("ring").alias("sides")).first().sides
+    assert [tuple(side) for side in sides] == [(2, 0, 0), (0, 2, -4), (-2, 0, -4), (0, -2, 0)]
+
+
 def test_outline_across_the_meridian(spark):
     ports = spark.createDataFrame([("AAAAA", 0.0, 179.99, 5.0), ("BBBBB", 10.0, 0.0, 5.0), ("CCCCC", 50.0, 0.0, 5.0)], "port_code string, lat double, lon double, radius_km double")
     rests = [(0.0, 179.95), (0.02, 179.95), (0.0, -179.99), (0.02, -179.99), (0.01, 179.95), (10.0, 0.0), (10.0, 0.01), (10.0, 0.02)]
